@@ -31,3 +31,18 @@ def test_matches_sql(spark, sf01, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES, ids=IDS)
 def test_odd_rows_match_sql(spark, odd, fn, sql):
     assert_same_rows(fn(spark, odd), odd, sql)
+
+
+STREAM_CASES = [
+    ("publish_message_pages", messages_sql.PUBLISH_MESSAGE_PAGES_SQL),
+    ("ingest_message_stream", messages_sql.INGEST_MESSAGE_STREAM_SQL),
+    ("stream_sentiment_snapshots", messages_sql.STREAM_SENTIMENT_SNAPSHOTS_SQL),
+    ("latest_sentiment", messages_sql.LATEST_SENTIMENT_SQL),
+    ("stream_daily_tag_counts", messages_sql.STREAM_DAILY_TAG_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_streams_match_batch_sql(spark, sf01, name, sql):
+    from tickerhouse.plans import streams
+    assert_same_rows(getattr(streams, name)(spark, sf01), sf01, sql)
