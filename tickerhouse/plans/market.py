@@ -95,6 +95,15 @@ class MarketModel:
         return warehouse.fact_quarterly_stock(self.bars, self.company, self.company_revenue,
                                               self.dim_quarter)
 
+    @cached_property
+    def daily_volume(self) -> DataFrame:
+        return warehouse.daily_location_volume(self.bars, self.company)
+
+    @cached_property
+    def quarterly_revenue(self) -> DataFrame:
+        return warehouse.quarterly_company_revenue(
+            warehouse.quarterly_facts(self.bars, self.company, self.company_revenue))
+
     @cached_property
     def agg_volume(self) -> DataFrame:
         return warehouse.agg_stock_volume(self.fact_daily)
@@ -256,40 +265,34 @@ def _dw_checks(read):
 
 
 def publish_warehouse(spark: SparkSession, odb_dir: str, layer_dir: str) -> str:
-    """Build the star schema from a published operational store and publish it checked."""
+    """Build the star schema from a published operational store and publish it checked.
+
+    Dimensions are written first; the facts read the written dimensions, and the two
+    summaries read the written facts, all inside one layer version.
+    """
     location = read_published(spark, odb_dir, "location")
     company = read_published(spark, odb_dir, "company")
     sale = read_published(spark, odb_dir, "stock_sale").drop("year")
     revenue = read_published(spark, odb_dir, "company_revenue")
-    dim_date = warehouse.date_dimension(sale)
-    dim_quarter = warehouse.quarter_dimension(revenue)
     repeated = warehouse.repeated_revenue_quarters(revenue).limit(20).collect()
     if repeated:
         log.warning("repeated revenue quarters split quarterly facts: %s", repeated)
-    staged = {
-        "dim_date": (dim_date, None),
-        "dim_quarter": (dim_quarter, None),
+    tables = {
+        "dim_date": (warehouse.date_dimension(sale), None),
+        "dim_quarter": (warehouse.quarter_dimension(revenue), None),
         "dim_location": (location.select("location_id", "city", "state"), None),
         "dim_company": (warehouse.company_dimension(company), None),
+        "fact_daily_stock": (
+            lambda read: warehouse.fact_daily_stock(sale, company, read("dim_date")), ["year"]),
+        "fact_quarterly_stock": (
+            lambda read: warehouse.fact_quarterly_stock(sale, company, revenue, read("dim_quarter")),
+            ["year"]),
+        "agg_stock_volume": (
+            lambda read: warehouse.agg_stock_volume(read("fact_daily_stock")), None),
+        "agg_quarterly_revenue": (
+            lambda read: warehouse.agg_quarterly_revenue(read("fact_quarterly_stock")), None),
     }
-    version = publish_layer(spark, f"{layer_dir}/_dims", staged)
-    dims = {name: spark.read.parquet(f"{layer_dir}/_dims/{version}/{name}") for name in staged}
-    fact_daily = warehouse.fact_daily_stock(sale, company, dims["dim_date"])
-    fact_quarterly = warehouse.fact_quarterly_stock(sale, company, revenue, dims["dim_quarter"])
-    tables = {name: (df, None) for name, df in dims.items()}
-    tables["fact_daily_stock"] = (fact_daily, ["year"])
-    tables["fact_quarterly_stock"] = (fact_quarterly, ["year"])
-
-    def checks(read):
-        return _dw_checks(read)
-
-    # Facts first, then the summaries read the written facts rather than recomputing them.
-    facts_version = publish_layer(spark, f"{layer_dir}/_facts", tables)
-    facts_dir = f"{layer_dir}/_facts/{facts_version}"
-    final = {name: (spark.read.parquet(f"{facts_dir}/{name}"), part) for name, (_, part) in tables.items()}
-    final["agg_stock_volume"] = (warehouse.agg_stock_volume(final["fact_daily_stock"][0]), None)
-    final["agg_quarterly_revenue"] = (warehouse.agg_quarterly_revenue(final["fact_quarterly_stock"][0]), None)
-    return publish_layer(spark, layer_dir, final, checks)
+    return publish_layer(spark, layer_dir, tables, _dw_checks)
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -355,38 +358,38 @@ def agg_quarterly_revenue(spark: SparkSession, root: str) -> DataFrame:
 def volume_by_state(spark: SparkSession, root: str, day: date = date(2017, 1, 3)) -> DataFrame:
     """Total traded volume by headquarters state on one day, largest first."""
     m = _model(spark, root)
-    return olap.volume_by_state(m.agg_volume, m.dim_date, m.location, day)
+    return olap.volume_by_state(m.daily_volume, m.location, day)
 
 
 def revenue_by_sector(spark: SparkSession, root: str, year: int = 2017, quarter: int = 3) -> DataFrame:
     """Revenue by sector in one calendar quarter, largest first."""
     m = _model(spark, root)
-    return olap.revenue_by_sector(m.agg_revenue, m.dim_quarter, m.dim_company, year, quarter)
+    return olap.revenue_by_sector(m.quarterly_revenue, m.company, year, quarter)
 
 
 def volume_by_geo_period(spark: SparkSession, root: str) -> DataFrame:
     """Volume by state or city and by day, week, month, quarter or year."""
     m = _model(spark, root)
-    return olap.volume_by_geo_period(m.agg_volume, m.dim_date, m.location)
+    return olap.volume_by_geo_period(m.daily_volume, m.location)
 
 
 def revenue_by_class_period(spark: SparkSession, root: str) -> DataFrame:
     """Revenue by sector or industry and by quarter or year."""
     m = _model(spark, root)
-    return olap.revenue_by_class_period(m.agg_revenue, m.dim_quarter, m.dim_company)
+    return olap.revenue_by_class_period(m.quarterly_revenue, m.company)
 
 
 def top_states_by_volume(spark: SparkSession, root: str, lo: date | None = cleaning.CLEAN_FROM,
                          hi: date | None = cleaning.CLEAN_TO, k: int = 5) -> DataFrame:
     """The k states with the most volume over a date range."""
     m = _model(spark, root)
-    return olap.top_states_by_volume(m.agg_volume, m.dim_date, m.location, lo, hi, k)
+    return olap.top_states_by_volume(m.daily_volume, m.location, lo, hi, k)
 
 
 def monthly_volume_leader(spark: SparkSession, root: str) -> DataFrame:
     """The leading state of every month by traded volume."""
     m = _model(spark, root)
-    return olap.monthly_volume_leader(m.agg_volume, m.dim_date, m.location)
+    return olap.monthly_volume_leader(m.daily_volume, m.location)
 
 
 def sector_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
