@@ -1,0 +1,108 @@
+"""Read one sheet of each XLSX workbook in a folder as (file, row, label, value) rows.
+
+Workbooks are read as binary files and parsed inside the tasks with the standard
+library (an XLSX file is a zip of XML parts), so each executor parses its own files
+in parallel and nothing passes through the Spark driver.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import sys
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Ship this module's parsing code with the tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_REF = re.compile(r"([A-Z]+)(\d+)")
+
+OUTPUT = "file_name string, row_num int, label string, value double"
+
+
+def _sheet_path(z: zipfile.ZipFile, sheet: int) -> str | None:
+    book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+    sheets = book.findall("m:sheets/m:sheet", _NS)
+    if len(sheets) < sheet:
+        return None
+    rid = sheets[sheet - 1].get(f"{{{_NS['r']}}}id")
+    rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels.findall("p:Relationship", _NS):
+        if rel.get("Id") == rid:
+            target = rel.get("Target").lstrip("/")
+            return target if target.startswith("xl/") else f"xl/{target}"
+    return None
+
+
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
+    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+
+
+def _cell_value(cell, strings: list[str]):
+    kind = cell.get("t")
+    if kind == "inlineStr":
+        return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
+    v = cell.find("m:v", _NS)
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return strings[int(v.text)]
+    if kind in ("str", "e"):
+        return v.text
+    if kind == "b":
+        return v.text == "1"
+    return float(v.text)
+
+
+def parse_workbook(content: bytes, sheet: int = 2, start_row: int = 5) -> list[tuple[int, str | None, float | None]]:
+    """(row, first-column text, second-column number) for rows after the header row."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        path = _sheet_path(z, sheet)
+        if path is None:
+            return []
+        strings = _shared_strings(z)
+        root = ElementTree.fromstring(z.read(path))
+    out = []
+    for row in root.iter(f"{{{_NS['m']}}}row"):
+        num = int(row.get("r"))
+        if num <= start_row:
+            continue
+        cols = {}
+        for cell in row.findall("m:c", _NS):
+            match = _REF.fullmatch(cell.get("r", ""))
+            if match:
+                cols[match.group(1)] = _cell_value(cell, strings)
+        label, value = cols.get("A"), cols.get("B")
+        label = None if label is None else (label if isinstance(label, str) else f"{label:g}")
+        value = value if isinstance(value, float) else None
+        out.append((num, label, value))
+    return out
+
+
+def read_workbooks(spark: SparkSession, folder: str, sheet: int = 2, start_row: int = 5) -> DataFrame:
+    """Rows of one sheet of every ``*.xlsx`` file under ``folder``, from below the header row."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+             .option("recursiveFileLookup", True).load(folder)
+             .select(F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"), "content"))
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(name, n, label, value)
+                    for name, content in zip(batch["file_name"], batch["content"])
+                    for n, label, value in parse_workbook(bytes(content), sheet, start_row)]
+            yield pd.DataFrame(rows, columns=["file_name", "row_num", "label", "value"])
+
+    return files.mapInPandas(parse, OUTPUT)
