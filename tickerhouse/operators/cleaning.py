@@ -43,10 +43,10 @@ def clean_company_listing(listing_rows: DataFrame,
     """
     excluded = parsing.FOREIGN_STATES if foreign_states is None else foreign_states
     rows = trim_listing(listing_rows)
-    first = (rows.groupBy("stock_symbol")
-             .agg(F.min_by(F.struct("security", "sector", "industry", "headquarters"),
-                           F.col("position")).alias("r"),
-                  F.min("position").alias("position")))
+    # The smallest struct is the row at the smallest (unique) position. Keeping position
+    # inside the one aggregate lets every use of the company list share one shuffle.
+    first = rows.groupBy("stock_symbol").agg(
+        F.min(F.struct("position", "security", "sector", "industry", "headquarters")).alias("r"))
     hq = F.col("r.headquarters")
     companies = first.select(
         "stock_symbol",
@@ -55,7 +55,7 @@ def clean_company_listing(listing_rows: DataFrame,
         F.col("r.industry").alias("industry"),
         parsing.split_city(hq).alias("city"),
         parsing.split_state(hq).alias("state"),
-        "position",
+        F.col("r.position").alias("position"),
     )
     return companies.where(~F.col("state").isin(excluded))
 

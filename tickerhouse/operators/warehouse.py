@@ -93,31 +93,34 @@ def quarterly_bar_sums(sales: DataFrame) -> DataFrame:
             .agg(*[F.sum(c).alias(c) for c in PRICE_COLS], F.sum("volume").alias("volume")))
 
 
-def quarterly_facts(sales: DataFrame, company: DataFrame, revenue: DataFrame) -> DataFrame:
-    """Quarterly facts keyed by (quarter, year, symbol, location, revenue), without ids.
+def quarterly_facts(sales: DataFrame, revenue: DataFrame, company: DataFrame | None = None) -> DataFrame:
+    """Quarterly facts keyed by (quarter, year, symbol, revenue), plus location when given.
 
     Every bar is paired with every revenue row of its symbol and calendar quarter, so
     different revenues for a quarter give separate rows and two identical revenue rows
     double every sum. Bars are summed per symbol and quarter first; pairing each sum
     with every revenue row and summing again gives the same totals, while the join
-    sees one row per symbol-quarter instead of one per bar.
+    sees one row per symbol-quarter instead of one per bar. A company has one
+    location, so adding it does not change the groups.
     """
     sums = quarterly_bar_sums(sales)
-    paired = (sums.join(revenue.select("stock_symbol", "year", "quarter", "revenue"),
-                        ["stock_symbol", "year", "quarter"])
-              .join(company.select("stock_symbol", "location_id"), "stock_symbol"))
-    grouped = (paired.groupBy("quarter", "year", "stock_symbol", "location_id", "revenue")
-               .agg(*[F.sum(c).alias(c) for c in PRICE_COLS], F.sum("volume").alias("volume")))
+    paired = sums.join(revenue.select("stock_symbol", "year", "quarter", "revenue"),
+                       ["stock_symbol", "year", "quarter"])
+    keys = ["quarter", "year", "stock_symbol", "revenue"]
+    if company is not None:
+        paired = paired.join(company.select("stock_symbol", "location_id"), "stock_symbol")
+        keys = ["quarter", "year", "stock_symbol", "location_id", "revenue"]
+    grouped = paired.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in PRICE_COLS],
+                                        F.sum("volume").alias("volume"))
     return grouped.select(
-        "quarter", "year", "stock_symbol", "location_id", "revenue",
-        *[F.col(c).cast("decimal(15,6)").alias(c) for c in PRICE_COLS],
+        *keys, *[F.col(c).cast("decimal(15,6)").alias(c) for c in PRICE_COLS],
         F.col("volume").cast("bigint").alias("volume"))
 
 
 def fact_quarterly_stock(sales: DataFrame, company: DataFrame, revenue: DataFrame,
                          dim_quarter: DataFrame) -> DataFrame:
     """Quarterly facts with their quarter key; fails if a quarter has no id."""
-    keyed = quarterly_facts(sales, company, revenue).join(dim_quarter, ["quarter", "year"], "left")
+    keyed = quarterly_facts(sales, revenue, company).join(dim_quarter, ["quarter", "year"], "left")
     return keyed.select(
         F.monotonically_increasing_id().alias("fact_id"),
         _require(F.col("quarter_id"), "quarter").alias("quarter_id"),
@@ -125,26 +128,34 @@ def fact_quarterly_stock(sales: DataFrame, company: DataFrame, revenue: DataFram
 
 
 def daily_location_volume(sales: DataFrame, company: DataFrame) -> DataFrame:
-    """Volume per (date, location): the daily volume summary keyed by its natural date.
-
-    Filters on the date push down through the aggregate to the bar scan.
-    """
+    """Volume per (date, location id), as the published summary holds it, keyed by date."""
     return (sales.join(company.select("stock_symbol", "location_id"), "stock_symbol")
             .groupBy("date", "location_id").agg(F.sum("volume").cast("bigint").alias("volume")))
 
 
+def daily_place_volume(sales: DataFrame, companies: DataFrame) -> DataFrame:
+    """Volume per (date, city, state): the daily volume summary by its natural keys.
+
+    A location id stands for exactly one (city, state), so this holds the same
+    totals as the id-keyed summary without numbering places first. Filters on the
+    date push down through the aggregate to the bar scan.
+    """
+    return (sales.join(companies.select("stock_symbol", "city", "state"), "stock_symbol")
+            .groupBy("date", "city", "state").agg(F.sum("volume").cast("bigint").alias("volume")))
+
+
+def place_volume(agg_volume: DataFrame, dim_date: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """A published id-keyed volume summary re-keyed by (date, city, state)."""
+    return (agg_volume.join(dim_date.select("date_id", "date"), "date_id")
+            .join(dim_location, "location_id").select("date", "city", "state", "volume"))
+
+
 def quarterly_company_revenue(facts: DataFrame) -> DataFrame:
     """Revenue per (year, quarter, company) over quarterly facts: the revenue summary by natural key."""
     return (facts.groupBy("year", "quarter", "stock_symbol")
             .agg(F.sum("revenue").cast("decimal(16,2)").alias("revenue")))
 
 
-def volume_with_dates(agg_volume: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """A published date-keyed volume summary re-keyed by calendar date."""
-    return agg_volume.join(dim_date.select("date_id", "date"), "date_id").select(
-        "date", "location_id", "volume")
-
-
 def revenue_with_quarters(agg_revenue: DataFrame, dim_quarter: DataFrame) -> DataFrame:
     """A published quarter-keyed revenue summary re-keyed by (year, quarter)."""
     return agg_revenue.join(dim_quarter, "quarter_id").select("year", "quarter", "stock_symbol", "revenue")

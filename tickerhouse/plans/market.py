@@ -97,12 +97,12 @@ class MarketModel:
 
     @cached_property
     def daily_volume(self) -> DataFrame:
-        return warehouse.daily_location_volume(self.bars, self.company)
+        return warehouse.daily_place_volume(self.bars, self.companies)
 
     @cached_property
     def quarterly_revenue(self) -> DataFrame:
         return warehouse.quarterly_company_revenue(
-            warehouse.quarterly_facts(self.bars, self.company, self.company_revenue))
+            warehouse.quarterly_facts(self.bars, self.company_revenue))
 
     @cached_property
     def agg_volume(self) -> DataFrame:
@@ -277,21 +277,26 @@ def publish_warehouse(spark: SparkSession, odb_dir: str, layer_dir: str) -> str:
     repeated = warehouse.repeated_revenue_quarters(revenue).limit(20).collect()
     if repeated:
         log.warning("repeated revenue quarters split quarterly facts: %s", repeated)
-    tables = {
+    dims = {
         "dim_date": (warehouse.date_dimension(sale), None),
         "dim_quarter": (warehouse.quarter_dimension(revenue), None),
         "dim_location": (location.select("location_id", "city", "state"), None),
         "dim_company": (warehouse.company_dimension(company), None),
+    }
+    facts = {
         "fact_daily_stock": (
             lambda read: warehouse.fact_daily_stock(sale, company, read("dim_date")), ["year"]),
         "fact_quarterly_stock": (
             lambda read: warehouse.fact_quarterly_stock(sale, company, revenue, read("dim_quarter")),
             ["year"]),
+    }
+    summaries = {
         "agg_stock_volume": (
             lambda read: warehouse.agg_stock_volume(read("fact_daily_stock")), None),
         "agg_quarterly_revenue": (
             lambda read: warehouse.agg_quarterly_revenue(read("fact_quarterly_stock")), None),
     }
+    tables = [dims, facts, summaries]
     return publish_layer(spark, layer_dir, tables, _dw_checks)
 
 
@@ -358,7 +363,7 @@ def agg_quarterly_revenue(spark: SparkSession, root: str) -> DataFrame:
 def volume_by_state(spark: SparkSession, root: str, day: date = date(2017, 1, 3)) -> DataFrame:
     """Total traded volume by headquarters state on one day, largest first."""
     m = _model(spark, root)
-    return olap.volume_by_state(m.daily_volume, m.location, day)
+    return olap.volume_by_state(m.daily_volume, day)
 
 
 def revenue_by_sector(spark: SparkSession, root: str, year: int = 2017, quarter: int = 3) -> DataFrame:
@@ -370,7 +375,7 @@ def revenue_by_sector(spark: SparkSession, root: str, year: int = 2017, quarter:
 def volume_by_geo_period(spark: SparkSession, root: str) -> DataFrame:
     """Volume by state or city and by day, week, month, quarter or year."""
     m = _model(spark, root)
-    return olap.volume_by_geo_period(m.daily_volume, m.location)
+    return olap.volume_by_geo_period(m.daily_volume)
 
 
 def revenue_by_class_period(spark: SparkSession, root: str) -> DataFrame:
@@ -383,13 +388,13 @@ def top_states_by_volume(spark: SparkSession, root: str, lo: date | None = clean
                          hi: date | None = cleaning.CLEAN_TO, k: int = 5) -> DataFrame:
     """The k states with the most volume over a date range."""
     m = _model(spark, root)
-    return olap.top_states_by_volume(m.daily_volume, m.location, lo, hi, k)
+    return olap.top_states_by_volume(m.daily_volume, lo, hi, k)
 
 
 def monthly_volume_leader(spark: SparkSession, root: str) -> DataFrame:
     """The leading state of every month by traded volume."""
     m = _model(spark, root)
-    return olap.monthly_volume_leader(m.daily_volume, m.location)
+    return olap.monthly_volume_leader(m.daily_volume)
 
 
 def sector_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
