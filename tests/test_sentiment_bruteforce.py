@@ -166,3 +166,33 @@ def test_matrix_is_symmetric_with_unit_diagonal(spark, root):
         assert _close(r, cells[(sym, b, a)])
         if a == b and r is not None:
             assert r == 1.0
+
+
+def test_compare_lexicons(spark, root):
+    lex = _lexicon(root)
+    emotion, polarity = _labels(root, "emotion"), _labels(root, "polarity")
+    acc = collections.defaultdict(lambda: collections.Counter())
+    day_msgs = collections.Counter()
+    for body, _, sym, day in _messages(root):
+        if day is None:
+            continue
+        key = (day, sym)
+        day_msgs[key] += 1
+        for tok in TOKEN.findall(body.lower()):
+            if tok in lex:
+                acc[key]["afinn_n"] += 1
+                acc[key]["score"] += lex[tok]
+            for lab in polarity.get(tok, ()):
+                acc[key]["pol_n"] += 1
+                acc[key][f"pol_{lab}"] += 1
+            for lab in emotion.get(tok, ()):
+                acc[key]["emo_n"] += 1
+                acc[key][f"emo_{lab}"] += 1
+    want = []
+    for key, c in acc.items():
+        if c["afinn_n"] and c["pol_n"] and c["emo_n"]:
+            n = day_msgs[key]
+            want += [(*key, "afinn", c["score"] / n * 100),
+                     (*key, "polarity", (c["pol_positive"] - c["pol_negative"]) / n * 100),
+                     (*key, "emotion", (c["emo_positive"] - c["emo_negative"]) / n * 100)]
+    assert spark_rows(analysis.compare_lexicons(spark, root)) == normalize(want)

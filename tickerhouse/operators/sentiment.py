@@ -23,13 +23,20 @@ def message_tokens(distinct: DataFrame) -> DataFrame:
 
 
 def token_counts(distinct: DataFrame) -> DataFrame:
-    """Per distinct token: all occurrences and the number of distinct messages containing it."""
-    toks = distinct.select("body", "created_at", "stock_code",
-                           F.explode(tokens("body")).alias("token"))
-    per_message = toks.groupBy("token", "body", "created_at", "stock_code").agg(
-        F.count(F.lit(1)).alias("n"))
-    return per_message.groupBy("token").agg(F.sum("n").cast("bigint").alias("occurrences"),
-                                            F.count(F.lit(1)).alias("messages"))
+    """Per distinct token: all occurrences and the number of distinct messages containing it.
+
+    Each message is tokenized once and emits (token, 1, 0) per occurrence and
+    (token, 0, 1) per distinct token; the aggregation is keyed by token only, so the
+    shuffle carries partial counts, never message text.
+    """
+    toks = distinct.select(tokens("body").alias("t"))
+    cells = F.concat(F.transform("t", lambda x: F.struct(x.alias("token"), F.lit(1).alias("occ"),
+                                                         F.lit(0).alias("msg"))),
+                     F.transform(F.array_distinct("t"), lambda x: F.struct(
+                         x.alias("token"), F.lit(0).alias("occ"), F.lit(1).alias("msg"))))
+    return (toks.select(F.inline(cells)).groupBy("token")
+            .agg(F.sum("occ").cast("bigint").alias("occurrences"),
+                 F.sum("msg").cast("bigint").alias("messages")))
 
 
 def lexicon_score(distinct: DataFrame, word_scores: DataFrame) -> DataFrame:
@@ -103,13 +110,32 @@ def daily_polarity(distinct: DataFrame, word_labels: DataFrame) -> DataFrame:
 def compare_lexicons(distinct: DataFrame, word_scores: DataFrame, word_labels: DataFrame) -> DataFrame:
     """Word-score, polarity and emotion sentiment side by side, in long form.
 
-    Only (date, symbol) keys scored by all three lexicons are kept.
+    Messages are tokenized once and matched against one combined lexicon
+    (scores, polarity labels, emotion labels), then all three measures come out of
+    one aggregation per (date, symbol). Only keys scored by all three are kept.
     """
-    afinn = score_daily_sentiment(distinct, word_scores).select(
-        "date", "company_code", F.col("afinn_sentiment").alias("afinn"))
-    polarity = daily_polarity(distinct, word_labels)
-    emotion = emotion_scores(distinct, word_labels).select(
-        "date", "company_code", F.col("net").alias("emotion"))
-    wide = afinn.join(polarity, ["date", "company_code"]).join(emotion, ["date", "company_code"])
-    return wide.unpivot(["date", "company_code"], ["afinn", "polarity", "emotion"],
-                        "variable", "value")
+    lexicon = word_scores.select(F.col("word").alias("token"), F.lit("afinn").alias("lexicon"),
+                                 F.lit(None).cast("string").alias("label"), "score").unionByName(
+        word_labels.where(F.col("lexicon").isin("polarity", "emotion")).select(
+            F.col("word").alias("token"), "lexicon", "label", F.lit(None).cast("int").alias("score"))
+        .distinct())
+    matched = message_tokens(distinct).join(lexicon, "token")
+    lex, lab = F.col("lexicon"), F.col("label")
+    sums = matched.groupBy("date", "company_code").agg(
+        F.count_if(lex == "afinn").alias("afinn_matches"),
+        F.sum(F.when(lex == "afinn", F.col("score"))).alias("score_sum"),
+        F.count_if(lex == "polarity").alias("polarity_matches"),
+        F.count_if((lex == "polarity") & (lab == "positive")).alias("pol_pos"),
+        F.count_if((lex == "polarity") & (lab == "negative")).alias("pol_neg"),
+        F.count_if(lex == "emotion").alias("emotion_matches"),
+        F.count_if((lex == "emotion") & (lab == "positive")).alias("emo_pos"),
+        F.count_if((lex == "emotion") & (lab == "negative")).alias("emo_neg"))
+    scored = sums.where((F.col("afinn_matches") > 0) & (F.col("polarity_matches") > 0)
+                        & (F.col("emotion_matches") > 0))
+    per100 = lambda c: c.cast("double") / F.col("messages").cast("double") * 100.0
+    wide = scored.join(messages_per_day(distinct), ["date", "company_code"]).select(
+        "date", "company_code",
+        per100(F.col("score_sum")).alias("afinn"),
+        per100(F.col("pol_pos") - F.col("pol_neg")).alias("polarity"),
+        per100(F.col("emo_pos") - F.col("emo_neg")).alias("emotion"))
+    return wide.unpivot(["date", "company_code"], ["afinn", "polarity", "emotion"], "variable", "value")
