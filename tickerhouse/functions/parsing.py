@@ -74,3 +74,9 @@ def parse_volume(text: Column) -> Column:
     """A volume as bigint; scientific notation allowed; must be whole and fit 64 bits."""
     number = text.try_cast("decimal(38,6)")
     return F.when(number == F.floor(number), number.try_cast("bigint"))
+
+
+def quarter_number(label: Column) -> Column:
+    """Quarter number of a ``Q3``-style label (its second character); null if not 1-4."""
+    q = F.substring(label, 2, 1).try_cast("tinyint")
+    return F.when(q.between(1, 4), q)

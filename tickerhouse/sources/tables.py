@@ -27,3 +27,26 @@ class Inputs:
         if name in schemas.INPUTS:
             return read_input(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def scan_table(spark: SparkSession, source: str, columns: list[str] | None = None,
+               jdbc: dict[str, str] | None = None, partition_column: str | None = None,
+               bounds: tuple[int, int] | None = None, num_partitions: int = 64) -> DataFrame:
+    """Read selected columns of a table: a catalog table, a Parquet path, or a JDBC table.
+
+    A JDBC read is split into ``num_partitions`` parallel range queries over a
+    numeric ``partition_column`` between ``bounds``, so no single connection pulls
+    the whole table.
+    """
+    if jdbc is not None:
+        reader = spark.read.format("jdbc").options(**jdbc).option("dbtable", source)
+        if partition_column is not None and bounds is not None:
+            reader = (reader.option("partitionColumn", partition_column)
+                      .option("lowerBound", str(bounds[0])).option("upperBound", str(bounds[1]))
+                      .option("numPartitions", str(num_partitions)))
+        df = reader.load()
+    elif "/" in source or source.endswith(".parquet"):
+        df = spark.read.parquet(source)
+    else:
+        df = spark.table(source)
+    return df.select(*columns) if columns else df
