@@ -113,6 +113,35 @@ class MarketModel:
         return warehouse.agg_quarterly_revenue(self.fact_quarterly)
 
 
+class PublishedWarehouse:
+    """The OLAP inputs read from a published warehouse layer instead of raw inputs.
+
+    Offers the same summaries as ``MarketModel`` (``daily_volume``,
+    ``quarterly_revenue``, ``company``), so every OLAP operator runs on either.
+    Facts are partitioned by year, so year filters prune whole folders.
+    """
+
+    def __init__(self, spark: SparkSession, layer_dir: str):
+        self.spark = spark
+        self.layer_dir = layer_dir
+
+    def table(self, name: str) -> DataFrame:
+        return read_published(self.spark, self.layer_dir, name)
+
+    @cached_property
+    def daily_volume(self) -> DataFrame:
+        return warehouse.place_volume(self.table("agg_stock_volume"), self.table("dim_date"),
+                                      self.table("dim_location"))
+
+    @cached_property
+    def quarterly_revenue(self) -> DataFrame:
+        return warehouse.revenue_with_quarters(self.table("agg_quarterly_revenue"), self.table("dim_quarter"))
+
+    @cached_property
+    def company(self) -> DataFrame:
+        return self.table("dim_company")
+
+
 def _model(spark: SparkSession, root: str) -> MarketModel:
     apply_job_conf(spark)
     return MarketModel(spark, root)
