@@ -55,9 +55,14 @@ def _daily_scores(root):
     return sums, matches, counts
 
 
-@pytest.fixture(scope="module")
-def root(sf01):
-    return sf01
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request):
+    from tests.conftest import data_root
+    import os
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 def test_tokenize_messages(spark, root):

@@ -62,7 +62,7 @@ def scale_revenue(value: Column, in_millions: Column) -> Column:
     """
     exact = value.cast("decimal(30,10)")
     billions = F.when(in_millions, exact / F.lit(1000)).otherwise(exact)
-    return F.bround(billions, 2).cast("decimal(6,2)")
+    return F.bround(billions, 2).try_cast("decimal(6,2)")
 
 
 def parse_price(text: Column) -> Column:
@@ -72,7 +72,7 @@ def parse_price(text: Column) -> Column:
 
 def parse_volume(text: Column) -> Column:
     """A volume as bigint; scientific notation allowed; must be whole and fit 64 bits."""
-    number = text.try_cast("decimal(38,6)")
+    number = text.try_cast("decimal(38,10)")
     return F.when(number == F.floor(number), number.try_cast("bigint"))
 
 

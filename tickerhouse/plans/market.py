@@ -364,8 +364,8 @@ def quarter_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_daily_stock(spark: SparkSession, root: str) -> DataFrame:
-    """One daily fact per clean bar."""
-    return _model(spark, root).fact_daily.drop("year")
+    """One daily fact per clean bar (the surrogate fact id is left out)."""
+    return _model(spark, root).fact_daily.drop("year", "fact_id")
 
 
 def fact_quarterly_stock(spark: SparkSession, root: str) -> DataFrame:
@@ -374,7 +374,7 @@ def fact_quarterly_stock(spark: SparkSession, root: str) -> DataFrame:
     repeated = warehouse.repeated_revenue_quarters(m.company_revenue).limit(20).collect()
     if repeated:
         log.warning("repeated revenue quarters split quarterly facts: %s", repeated)
-    return m.fact_quarterly.drop("year")
+    return m.fact_quarterly.drop("year", "fact_id")
 
 
 def agg_stock_volume(spark: SparkSession, root: str) -> DataFrame:

@@ -41,7 +41,7 @@ parsed_bars AS (
            try_cast(Low AS DECIMAL(11,6)) AS low,
            try_cast(Close AS DECIMAL(11,6)) AS close,
            CASE WHEN vol_num = floor(vol_num) THEN try_cast(vol_num AS BIGINT) END AS volume
-    FROM (SELECT *, try_cast(Volume AS DECIMAL(38,6)) AS vol_num FROM raw_bars)
+    FROM (SELECT *, try_cast(Volume AS DECIMAL(38,10)) AS vol_num FROM raw_bars)
 ),
 listed_bars AS (
     SELECT * FROM parsed_bars
