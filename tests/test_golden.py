@@ -152,3 +152,22 @@ def test_operational_store_matches_sql(spark, root):
     assert_same_rows(market.load_operational_store(spark, root), root,
                      market_sql.LOAD_OPERATIONAL_STORE_SQL)
     assert_same_rows(market.build_warehouse(spark, root), root, market_sql.BUILD_WAREHOUSE_SQL)
+
+
+def test_load_from_hand_off_files(spark, root):
+    """Cleaning writes CSV hand-off files; loading from them gives the same operational store."""
+    out = tempfile.mkdtemp(prefix="handoff-")
+    market.clean_company_listing(spark, root, out=f"{out}/companies")
+    market.clean_price_history(spark, root, out=f"{out}/prices")
+    market.clean_quarterly_revenue(spark, root, out=f"{out}/revenue")
+    m = market.operational_inputs_from_files(
+        spark, f"{out}/companies/companies_csv", f"{out}/prices/prices_csv", f"{out}/revenue/revenue_csv")
+    market.publish_operational_store(m, f"{out}/odb")
+    from tickerhouse.sources.layers import read_published
+    got = read_published(spark, f"{out}/odb", "company_revenue").select("stock_symbol", "quarter", "year", "revenue")
+    assert_same_rows(got, root, market_sql.LOAD_OPERATIONAL_STORE_SQL)
+    sales = read_published(spark, f"{out}/odb", "stock_sale").select(
+        "stock_symbol", "date", "open", "high", "low", "close", "volume")
+    assert_same_rows(sales, root, market_sql.CLEAN_PRICE_HISTORY_SQL)
+    places = _rows(read_published(spark, f"{out}/odb", "location"), "city", "state")
+    assert places == [("Austin", "Texas"), ("Bermuda", ""), ("San Jose", "California")]

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tickerhouse.operators import cleaning, integrity, olap, warehouse
 from tickerhouse.session import apply_job_conf, new_run_dir
+from tickerhouse.functions import parsing
+from tickerhouse.sources import files
 from tickerhouse.sources.files import sink_csv, sink_table
 from tickerhouse.sources.layers import publish_layer, read_published
 from tickerhouse.sources.tables import Inputs
@@ -149,10 +151,10 @@ def _model(spark: SparkSession, root: str) -> MarketModel:
 
 # ---------------------------------------------------------------- cleaning jobs
 
-def clean_company_listing(spark: SparkSession, root: str) -> DataFrame:
+def clean_company_listing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean the listing: write the clean company table and a quoted CSV; return the table."""
     m = _model(spark, root)
-    out = new_run_dir(spark, "clean_company_listing")
+    out = out or new_run_dir(spark, "clean_company_listing")
     sink_table(m.companies, f"{out}/companies")
     table = spark.read.parquet(f"{out}/companies")
     sink_csv(table.select(
@@ -162,10 +164,10 @@ def clean_company_listing(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
-def clean_price_history(spark: SparkSession, root: str) -> DataFrame:
+def clean_price_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean the price files: write rejects, the bar table by year and a combined CSV."""
     m = _model(spark, root)
-    out = new_run_dir(spark, "clean_price_history")
+    out = out or new_run_dir(spark, "clean_price_history")
     sink_table(m.parsed_bars, f"{out}/_parsed")
     parsed = spark.read.parquet(f"{out}/_parsed")
     sink_table(cleaning.rejected_lines_from(parsed), f"{out}/rejects")
@@ -179,10 +181,10 @@ def clean_price_history(spark: SparkSession, root: str) -> DataFrame:
     return table.select("stock_symbol", "date", "open", "high", "low", "close", "volume")
 
 
-def clean_quarterly_revenue(spark: SparkSession, root: str) -> DataFrame:
+def clean_quarterly_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean the revenue sheets: write the clean revenue table and its CSV."""
     m = _model(spark, root)
-    out = new_run_dir(spark, "clean_quarterly_revenue")
+    out = out or new_run_dir(spark, "clean_quarterly_revenue")
     sink_table(m.revenue, f"{out}/revenue")
     table = spark.read.parquet(f"{out}/revenue")
     sink_csv(table.select(F.concat(F.lit("Q"), F.col("quarter")).alias("quarter"), "revenue", "year",
@@ -278,6 +280,32 @@ def load_operational_store(spark: SparkSession, root: str) -> DataFrame:
         "stock_symbol", "quarter", "year", "revenue")
 
 
+def operational_inputs_from_files(spark: SparkSession, companies_csv: str, prices_csv: str,
+                                  revenue_csv: str) -> MarketModel:
+    """A market model whose clean inputs come from the CSV hand-off files of the cleaning jobs.
+
+    This is the load path for teams that exchange cleaned files rather than tables:
+    the company file restores empty states, the price file is typed on read and the
+    revenue file's ``Q3`` labels become quarter numbers. Revenue of unlisted symbols
+    is dropped by the operational store as usual.
+    """
+    model = MarketModel(spark, "")
+    companies = files.scan_companies(spark, companies_csv)
+    model.__dict__["companies"] = companies.select(
+        "stock_symbol", F.col("Company").alias("company_name"), F.col("Sector").alias("sector"),
+        F.col("Industry").alias("industry"), "city", F.col("location").alias("state"),
+        F.monotonically_increasing_id().alias("position"))
+    prices = files.scan_prices(spark, prices_csv)
+    model.__dict__["bars"] = prices.select(
+        F.col("symbol_code").alias("stock_symbol"), F.col("Date").alias("date"),
+        F.col("Open").alias("open"), F.col("High").alias("high"), F.col("Low").alias("low"),
+        F.col("Close").alias("close"), F.col("Volume").alias("volume"))
+    revenue = files.scan_revenue(spark, revenue_csv)
+    model.__dict__["revenue"] = revenue.select(
+        parsing.quarter_number(F.col("quarter")).alias("quarter"), "revenue", "year", "company_code")
+    return model
+
+
 # ---------------------------------------------------------------- warehouse
 
 def _dw_checks(read):
