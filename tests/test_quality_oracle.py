@@ -13,6 +13,7 @@ CASES = [
     (quality.preview_rows, quality_sql.PREVIEW_ROWS_SQL),
     (quality.load_report, quality_sql.LOAD_REPORT_SQL),
     (quality.profile_columns, quality_sql.PROFILE_COLUMNS_SQL),
+    (quality.check_domains, quality_sql.CHECK_DOMAINS_SQL),
 ]
 IDS = [f.__name__ for f, _ in CASES]
 

@@ -63,3 +63,55 @@ UNION ALL SELECT 'sentiment', count(*), count(sentiment), count(DISTINCT sentime
 UNION ALL SELECT 'published_at', count(*), count(published_at), count(DISTINCT published_at),
        CAST(min(published_at) AS VARCHAR), CAST(max(published_at) AS VARCHAR) FROM message_records
 """
+
+CHECK_DOMAINS_SQL = r"""
+WITH listing AS (
+    SELECT regexp_replace(stock_symbol, '^\s+|\s+$', '', 'g') AS stock_symbol,
+           regexp_replace(security, '^\s+|\s+$', '', 'g') AS security,
+           regexp_replace(sector, '^\s+|\s+$', '', 'g') AS sector,
+           regexp_replace(industry, '^\s+|\s+$', '', 'g') AS industry,
+           regexp_replace(headquarters, '^\s+|\s+$', '', 'g') AS hq
+    FROM listing_rows
+), places AS (
+    SELECT *,
+           CASE WHEN hq IS NULL THEN '' WHEN strpos(hq, ', ') > 0
+                THEN substr(hq, 1, strpos(hq, ', ') - 1) ELSE hq END AS city,
+           CASE WHEN hq IS NULL THEN '' WHEN strpos(hq, ', ') > 0
+                THEN substr(hq, strpos(hq, ', ') + 2) ELSE '' END AS state
+    FROM listing
+), bars AS (
+    SELECT regexp_replace(file_name, '\.csv$', '') AS stock_symbol,
+           try_cast(Open AS DOUBLE) AS o, try_cast(High AS DOUBLE) AS h,
+           try_cast(Low AS DOUBLE) AS l, try_cast(Close AS DOUBLE) AS c
+    FROM raw_bars
+), revenue AS (
+    SELECT CASE WHEN m.in_millions THEN c.value / 1000 ELSE c.value END AS revenue
+    FROM revenue_cells c JOIN revenue_manifest m USING (file_name)
+), counts AS (
+    SELECT 'listing_rows' AS table_name, 'stock_symbol' AS column_name, 'not_null' AS rule,
+           count(*) FILTER (WHERE stock_symbol IS NULL) AS violations FROM places
+    UNION ALL SELECT 'listing_rows', 'stock_symbol', 'max_length_5', count(*) FILTER (WHERE length(stock_symbol) > 5) FROM places
+    UNION ALL SELECT 'listing_rows', 'security', 'not_null', count(*) FILTER (WHERE security IS NULL) FROM places
+    UNION ALL SELECT 'listing_rows', 'security', 'max_length_100', count(*) FILTER (WHERE length(security) > 100) FROM places
+    UNION ALL SELECT 'listing_rows', 'sector', 'max_length_100', count(*) FILTER (WHERE length(sector) > 100) FROM places
+    UNION ALL SELECT 'listing_rows', 'industry', 'max_length_100', count(*) FILTER (WHERE length(industry) > 100) FROM places
+    UNION ALL SELECT 'listing_rows', 'city', 'max_length_100', count(*) FILTER (WHERE length(city) > 100) FROM places
+    UNION ALL SELECT 'listing_rows', 'state', 'max_length_100', count(*) FILTER (WHERE length(state) > 100) FROM places
+    UNION ALL SELECT 'listing_rows', 'sector', 'not_null', count(*) FILTER (WHERE sector IS NULL) FROM places
+    UNION ALL SELECT 'listing_rows', 'industry', 'not_null', count(*) FILTER (WHERE industry IS NULL) FROM places
+    UNION ALL SELECT 'raw_bars', 'stock_symbol', 'max_length_5', count(*) FILTER (WHERE length(stock_symbol) > 5) FROM bars
+    UNION ALL SELECT 'raw_bars', 'Open', 'fits_decimal_11_6', count(*) FILTER (WHERE o IS NOT NULL AND try_cast(o AS DECIMAL(11,6)) IS NULL) FROM bars
+    UNION ALL SELECT 'raw_bars', 'High', 'fits_decimal_11_6', count(*) FILTER (WHERE h IS NOT NULL AND try_cast(h AS DECIMAL(11,6)) IS NULL) FROM bars
+    UNION ALL SELECT 'raw_bars', 'Low', 'fits_decimal_11_6', count(*) FILTER (WHERE l IS NOT NULL AND try_cast(l AS DECIMAL(11,6)) IS NULL) FROM bars
+    UNION ALL SELECT 'raw_bars', 'Close', 'fits_decimal_11_6', count(*) FILTER (WHERE c IS NOT NULL AND try_cast(c AS DECIMAL(11,6)) IS NULL) FROM bars
+    UNION ALL SELECT 'revenue_cells', 'value', 'fits_decimal_6_2', count(*) FILTER (WHERE revenue IS NOT NULL AND try_cast(revenue AS DECIMAL(6,2)) IS NULL) FROM revenue
+    UNION ALL SELECT 'message_records', 'stock_code', 'max_length_5', count(*) FILTER (WHERE length(stock_code) > 5) FROM message_records
+    UNION ALL SELECT 'message_records', 'stock_title', 'max_length_100', count(*) FILTER (WHERE length(stock_title) > 100) FROM message_records
+    UNION ALL SELECT 'message_records', 'body', 'not_null', count(*) FILTER (WHERE body IS NULL) FROM message_records
+    UNION ALL SELECT 'message_records', 'created_at', 'not_null', count(*) FILTER (WHERE created_at IS NULL) FROM message_records
+    UNION ALL SELECT 'message_records', 'sentiment', 'not_null', count(*) FILTER (WHERE sentiment IS NULL) FROM message_records
+    UNION ALL SELECT 'message_records', 'stock_code', 'not_null', count(*) FILTER (WHERE stock_code IS NULL) FROM message_records
+    UNION ALL SELECT 'message_records', 'stock_title', 'not_null', count(*) FILTER (WHERE stock_title IS NULL) FROM message_records
+)
+SELECT * FROM counts WHERE violations > 0
+"""
