@@ -20,11 +20,13 @@ def test_flagship_joins_are_broadcast(spark, sf01):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_close_change_window_is_per_symbol(spark, sf01):
+def test_close_change_window_is_per_symbol_year(spark, sf01):
+    """A symbol holding a large share of bars is still split into one task per year."""
     df = analysis.close_change(spark, sf01)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Window [lag(close" in plan
-    assert "hashpartitioning(stock_symbol" in plan
+    assert "hashpartitioning(stock_symbol#" in plan and "_year#" in plan
+    assert "SinglePartition" not in plan
 
 
 def test_quarterly_facts_join_sums_not_bars(spark, sf01):
