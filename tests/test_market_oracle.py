@@ -30,6 +30,7 @@ CASES = [
     ("refresh_price_history", market_sql.REFRESH_PRICE_HISTORY_SQL),
     ("split_headquarters", market_sql.SPLIT_HEADQUARTERS_SQL),
     ("parse_quarter_labels", market_sql.PARSE_QUARTER_LABELS_SQL),
+    ("quarterly_candles", market_sql.QUARTERLY_CANDLES_SQL),
 ]
 
 

@@ -14,7 +14,7 @@ JOBS = {
                   "fact_daily_stock", "fact_quarterly_stock", "agg_stock_volume", "agg_quarterly_revenue",
                   "volume_by_state", "revenue_by_sector", "volume_by_geo_period", "revenue_by_class_period",
                   "top_states_by_volume", "monthly_volume_leader", "sector_revenue_trend",
-                  "approx_volume_quantiles"]),
+                  "approx_volume_quantiles", "quarterly_candles"]),
         (messages, ["flatten_message_pages", "clean_message_text", "sentiment_counts", "daily_tag_mix",
                     "distinct_messages", "messages_per_day", "approx_distinct_bodies",
                     "message_codec_round_trip", "fetch_new_messages", "archive_message_pages",

@@ -464,3 +464,8 @@ def approx_volume_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of daily volume per state."""
     m = _model(spark, root)
     return olap.approx_volume_quantiles(m.bars, m.companies)
+
+
+def quarterly_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Open, high, low, close and volume of every company quarter from clean bars."""
+    return olap.quarterly_candles(_model(spark, root).bars)

@@ -245,3 +245,18 @@ SELECT stock_symbol, date, close, volume,
             AS DECIMAL(12,6)) AS close_change
 FROM bars
 """
+QUARTERLY_CANDLES_SQL = MARKET_CTES + """
+, keyed AS (
+    SELECT stock_symbol, CAST(year(date) AS SMALLINT) AS year, CAST(quarter(date) AS TINYINT) AS quarter,
+           date, open, high, low, close, volume
+    FROM bars
+)
+SELECT k.stock_symbol, k.year, k.quarter,
+       (SELECT open FROM keyed f WHERE f.stock_symbol = k.stock_symbol AND f.year = k.year
+            AND f.quarter = k.quarter ORDER BY f.date, f.open LIMIT 1) AS open,
+       max(k.high) AS high, min(k.low) AS low,
+       (SELECT close FROM keyed l WHERE l.stock_symbol = k.stock_symbol AND l.year = k.year
+            AND l.quarter = k.quarter ORDER BY l.date DESC, l.close DESC LIMIT 1) AS close,
+       CAST(sum(k.volume) AS BIGINT) AS volume, count(DISTINCT k.date) AS days
+FROM keyed k GROUP BY k.stock_symbol, k.year, k.quarter
+"""
