@@ -201,3 +201,23 @@ def test_compare_lexicons(spark, root):
                      (*key, "polarity", (c["pol_positive"] - c["pol_negative"]) / n * 100),
                      (*key, "emotion", (c["emo_positive"] - c["emo_negative"]) / n * 100)]
     assert spark_rows(analysis.compare_lexicons(spark, root)) == normalize(want)
+
+
+def test_tag_sentiment_agreement(spark, root):
+    sums, matches, counts = _daily_scores(root)
+    tags = collections.Counter()
+    for code, created, tag in duck(root).execute(
+            "SELECT stock_code, created_at, lower(sentiment) FROM message_records").fetchall():
+        day = _day(created)
+        if day is not None and tag in ("bullish", "bearish"):
+            tags[(day, code)] += 1 if tag == "bullish" else -1
+    per_month = collections.defaultdict(lambda: [0, 0])
+    for (day, sym) in matches:
+        lex = np.sign(sums[(day, sym)])
+        tag = np.sign(tags.get((day, sym), 0))
+        if lex != 0 and tag != 0:
+            cell = per_month[(sym, day.year, day.month)]
+            cell[0] += 1
+            cell[1] += int(lex == tag)
+    want = normalize([(s, y, m, d, a, a / d) for (s, y, m), (d, a) in per_month.items()])
+    assert spark_rows(analysis.tag_sentiment_agreement(spark, root)) == want

@@ -139,3 +139,23 @@ def compare_lexicons(distinct: DataFrame, word_scores: DataFrame, word_labels: D
         per100(F.col("pol_pos") - F.col("pol_neg")).alias("polarity"),
         per100(F.col("emo_pos") - F.col("emo_neg")).alias("emotion"))
     return wide.unpivot(["date", "company_code"], ["afinn", "polarity", "emotion"], "variable", "value")
+
+
+def tag_sentiment_agreement(daily_sentiment: DataFrame, tag_mix: DataFrame) -> DataFrame:
+    """Per symbol and month: how often the lexicon's daily sign matches the investors' tags.
+
+    A day is compared when its lexicon score and its bullish-minus-bearish tag count
+    are both non-zero; it agrees when their signs are equal. Both inputs are
+    per-(day, symbol) summaries, so the join never sees individual messages.
+    """
+    tags = tag_mix.select("date", F.col("stock_symbol").alias("company_code"),
+                          F.signum(F.col("bullish") - F.col("bearish")).alias("tag_sign"))
+    scores = daily_sentiment.select("date", "company_code", F.signum("afinn_sentiment").alias("lexicon_sign"))
+    both = scores.join(tags, ["date", "company_code"]).where(
+        (F.col("tag_sign") != 0) & (F.col("lexicon_sign") != 0))
+    return (both.groupBy(F.col("company_code").alias("stock_symbol"),
+                         F.year("date").cast("smallint").alias("year"),
+                         F.month("date").cast("tinyint").alias("month"))
+            .agg(F.count(F.lit(1)).alias("days"),
+                 F.count_if(F.col("tag_sign") == F.col("lexicon_sign")).alias("agreeing_days"))
+            .withColumn("agreement", F.col("agreeing_days") / F.col("days")))

@@ -97,3 +97,9 @@ def close_change(spark: SparkSession, root: str) -> DataFrame:
     apply_job_conf(spark)
     bars = MarketModel(spark, root).bars
     return stats.close_change(bars).select("stock_symbol", "date", "close", "volume", "close_change")
+
+
+def tag_sentiment_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and month, the share of days where lexicon sentiment and tags agree in sign."""
+    records = Inputs(spark, root).message_records
+    return sentiment.tag_sentiment_agreement(_daily_sentiment(spark, root), messages.daily_tag_mix(records))

@@ -22,7 +22,7 @@ JOBS = {
         (analysis, ["tokenize_messages", "lexicon_score", "score_daily_sentiment", "polarity_score",
                     "emotion_scores", "compare_lexicons", "correlate_sentiment_with_prices",
                     "pearson_correlation", "linear_fit", "fitted_points", "correlation_matrix",
-                    "pair_statistics", "close_change"]),
+                    "pair_statistics", "close_change", "tag_sentiment_agreement"]),
         (streams, ["publish_message_pages", "ingest_message_stream", "stream_sentiment_snapshots",
                    "sentiment_snapshots", "latest_sentiment", "stream_daily_tag_counts"]),
         (quality, ["check_primary_keys", "check_foreign_keys", "check_domains", "load_report",
