@@ -171,3 +171,27 @@ def test_load_from_hand_off_files(spark, root):
     assert_same_rows(sales, root, market_sql.CLEAN_PRICE_HISTORY_SQL)
     places = _rows(read_published(spark, f"{out}/odb", "location"), "city", "state")
     assert places == [("Austin", "Texas"), ("Bermuda", ""), ("San Jose", "California")]
+
+
+def test_refresh_replaces_only_refreshed_symbols(spark, root):
+    """A refreshed AAA file (made-up lines) replaces AAA's bars whole; other symbols keep theirs."""
+    from tickerhouse import schemas
+    from tickerhouse.operators import cleaning
+    out = tempfile.mkdtemp(prefix="refresh-")
+    companies = cleaning.clean_company_listing(spark.read.parquet(f"{root}/listing_rows.parquet"))
+    raw = spark.read.parquet(f"{root}/raw_bars.parquet")
+    existing = cleaning.clean_price_history(raw, companies)
+    refreshed = spark.createDataFrame([
+        ("AAA.csv", "2018-02-01", "1", "2", "1", "2", "2", "10"),
+        ("AAA.csv", "2018-02-02", "bad", "2", "1", "2", "2", "10"),
+    ], schemas.RAW_BARS)
+    want = sorted(map(tuple, cleaning.refresh_bars(existing, refreshed, companies).collect()))
+    existing.write.partitionBy("stock_symbol").parquet(f"{out}/bars")
+    market.apply_price_refresh(spark, f"{out}/bars", f"{out}/rejects", refreshed, companies)
+    got = spark.read.parquet(f"{out}/bars").select(*existing.columns)
+    assert sorted(map(tuple, got.collect())) == want
+    assert [r["stock_symbol"] for r in got.where("stock_symbol = 'AAA'").collect()] == ["AAA"]
+    assert got.where("stock_symbol = 'BBB'").count() == 1
+    assert spark.read.parquet(f"{out}/rejects").count() == 1
+    market.apply_price_refresh(spark, f"{out}/bars", f"{out}/rejects", refreshed, companies)
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/bars").select(*existing.columns).collect())) == want

@@ -98,15 +98,6 @@ def emotion_scores(distinct: DataFrame, word_labels: DataFrame) -> DataFrame:
     return joined.select("date", "company_code", *EMOTION_LABELS, net.alias("net"))
 
 
-def daily_polarity(distinct: DataFrame, word_labels: DataFrame) -> DataFrame:
-    """Positive minus negative polarity words per (date, symbol), per 100 messages."""
-    counts = daily_label_counts(distinct, word_labels, "polarity", ["positive", "negative"])
-    joined = counts.join(messages_per_day(distinct), ["date", "company_code"])
-    return joined.select("date", "company_code",
-                         ((F.col("positive") - F.col("negative")).cast("double")
-                          / F.col("messages") * 100.0).alias("polarity"))
-
-
 def compare_lexicons(distinct: DataFrame, word_scores: DataFrame, word_labels: DataFrame) -> DataFrame:
     """Word-score, polarity and emotion sentiment side by side, in long form.
 

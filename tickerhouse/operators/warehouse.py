@@ -127,12 +127,6 @@ def fact_quarterly_stock(sales: DataFrame, company: DataFrame, revenue: DataFram
         "stock_symbol", "location_id", "revenue", *PRICE_COLS, "volume", "year")
 
 
-def daily_location_volume(sales: DataFrame, company: DataFrame) -> DataFrame:
-    """Volume per (date, location id), as the published summary holds it, keyed by date."""
-    return (sales.join(company.select("stock_symbol", "location_id"), "stock_symbol")
-            .groupBy("date", "location_id").agg(F.sum("volume").cast("bigint").alias("volume")))
-
-
 def daily_place_volume(sales: DataFrame, companies: DataFrame) -> DataFrame:
     """Volume per (date, city, state): the daily volume summary by its natural keys.
 
