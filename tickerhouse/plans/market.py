@@ -21,7 +21,7 @@ from tickerhouse.session import apply_job_conf, new_run_dir
 from tickerhouse.functions import parsing
 from tickerhouse.sources import files
 from tickerhouse.sources.files import sink_csv, sink_table
-from tickerhouse.sources.layers import publish_layer, read_published
+from tickerhouse.sources.layers import publish_layer, published_path
 from tickerhouse.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
@@ -125,10 +125,10 @@ class PublishedWarehouse:
 
     def __init__(self, spark: SparkSession, layer_dir: str):
         self.spark = spark
-        self.layer_dir = layer_dir
+        self.version_dir = published_path(spark, layer_dir)
 
     def table(self, name: str) -> DataFrame:
-        return read_published(self.spark, self.layer_dir, name)
+        return self.spark.read.parquet(f"{self.version_dir}/{name}")
 
     @cached_property
     def daily_volume(self) -> DataFrame:
@@ -274,9 +274,10 @@ def load_operational_store(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     layer = f"{new_run_dir(spark, 'operational_store')}"
     publish_operational_store(m, layer)
+    published = published_path(spark, layer)
     for name in ("location", "company", "stock_sale", "company_revenue"):
-        log.info("operational table %s: %d rows", name, read_published(spark, layer, name).count())
-    return read_published(spark, layer, "company_revenue").select(
+        log.info("operational table %s: %d rows", name, spark.read.parquet(f"{published}/{name}").count())
+    return spark.read.parquet(f"{published}/company_revenue").select(
         "stock_symbol", "quarter", "year", "revenue")
 
 
@@ -327,10 +328,11 @@ def publish_warehouse(spark: SparkSession, odb_dir: str, layer_dir: str) -> str:
     Dimensions are written first; the facts read the written dimensions, and the two
     summaries read the written facts, all inside one layer version.
     """
-    location = read_published(spark, odb_dir, "location")
-    company = read_published(spark, odb_dir, "company")
-    sale = read_published(spark, odb_dir, "stock_sale").drop("year")
-    revenue = read_published(spark, odb_dir, "company_revenue")
+    odb = published_path(spark, odb_dir)
+    location = spark.read.parquet(f"{odb}/location")
+    company = spark.read.parquet(f"{odb}/company")
+    sale = spark.read.parquet(f"{odb}/stock_sale").drop("year")
+    revenue = spark.read.parquet(f"{odb}/company_revenue")
     repeated = warehouse.repeated_revenue_quarters(revenue).limit(20).collect()
     if repeated:
         log.warning("repeated revenue quarters split quarterly facts: %s", repeated)
@@ -363,8 +365,9 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "warehouse")
     publish_operational_store(m, f"{run}/odb")
     publish_warehouse(spark, f"{run}/odb", f"{run}/dw")
-    agg = read_published(spark, f"{run}/dw", "agg_stock_volume")
-    dim_date = read_published(spark, f"{run}/dw", "dim_date")
+    dw = published_path(spark, f"{run}/dw")
+    agg = spark.read.parquet(f"{dw}/agg_stock_volume")
+    dim_date = spark.read.parquet(f"{dw}/dim_date")
     return agg.join(dim_date.select("date_id", "date"), "date_id").select(
         "date", "location_id", "volume")
 
