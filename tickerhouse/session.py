@@ -41,6 +41,28 @@ def build_session(master: str | None = None, app_name: str = "tickerhouse",
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, cores: int | None = None) -> dict[str, str]:
+    """Settings sized for a given input volume (e.g. 100 TB on a large cluster).
+
+    Shuffles start with about one partition per ``partition_bytes`` of input (at
+    least 2x the cores, at most 100k) and AQE coalesces them to the advisory size at
+    run time; scans read splits of the same size; skew splitting triggers at 4x the
+    median partition above that size, so a symbol holding a third of the bars is cut
+    into many tasks.
+    """
+    partitions = max(input_bytes // partition_bytes, 2 * (cores or 100), 200)
+    partitions = min(partitions, 100_000)
+    size = str(partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": size,
+    }
+
+
 def apply_job_conf(spark: SparkSession) -> None:
     """Set the per-session options the writers rely on (safe to call repeatedly)."""
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
