@@ -130,8 +130,9 @@ def parse_quarter_labels(revenue_cells: DataFrame) -> DataFrame:
 def clean_quarterly_revenue(revenue_cells: DataFrame, manifest: DataFrame) -> DataFrame:
     """Quarterly revenue in billions from every manifest workbook's sheet rows.
 
-    Footnote labels and null values are dropped; repeated quarters all stay. The result
-    is delivered sorted by company, year and quarter.
+    Footnote labels and null values are dropped; repeated quarters all stay. The rows
+    are unordered; the cleaning job sorts what it delivers, so pipelines built on this
+    table carry no global sort.
     """
     cells = revenue_cells.join(manifest, "file_name")
     cleaned = parsing.clean_label(F.col("label"))
@@ -141,7 +142,7 @@ def clean_quarterly_revenue(revenue_cells: DataFrame, manifest: DataFrame) -> Da
         parsing.label_year(cleaned).alias("year"),
         F.col("stock_symbol").alias("company_code"),
     ).where(F.col("quarter").isNotNull() & F.col("revenue").isNotNull())
-    return rows.orderBy("company_code", "year", "quarter")
+    return rows
 
 
 def stale_price_files(companies: DataFrame, bar_files: DataFrame, live: bool = False) -> DataFrame:
