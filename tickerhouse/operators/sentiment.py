@@ -16,10 +16,9 @@ EMOTION_LABELS = ["anger", "anticipation", "disgust", "fear", "joy", "negative",
 def message_tokens(distinct: DataFrame) -> DataFrame:
     """One row per token occurrence of each distinct dated message."""
     dated = distinct.select(parse_day("created_at").alias("date"),
-                            F.col("stock_code").alias("company_code"), "body", "created_at")
+                            F.col("stock_code").alias("company_code"), "body")
     return (dated.where(F.col("date").isNotNull())
-            .select("date", "company_code", "body", "created_at",
-                    F.explode(tokens("body")).alias("token")))
+            .select("date", "company_code", F.explode(tokens("body")).alias("token")))
 
 
 def token_counts(distinct: DataFrame) -> DataFrame:
