@@ -33,3 +33,16 @@ def test_quarterly_facts_join_sums_not_bars(spark, sf01):
     plan = market.fact_quarterly_stock(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.find("Join Inner")
     assert join_at >= 0 and "Aggregate [stock_symbol" in plan[join_at:]
+
+
+def test_day_filter_prunes_published_summary_years(spark, sf01):
+    """On a published warehouse, a one-day question reads only that year's summary folder."""
+    import datetime as dt
+    from tickerhouse.operators import olap
+    from tickerhouse.plans.market import MarketModel, PublishedWarehouse, publish_operational_store, publish_warehouse
+    from tickerhouse.session import new_run_dir
+    run = new_run_dir(spark, "pruning")
+    publish_operational_store(MarketModel(spark, sf01), f"{run}/odb")
+    publish_warehouse(spark, f"{run}/odb", f"{run}/dw")
+    q = olap.volume_by_state(PublishedWarehouse(spark, f"{run}/dw").daily_volume, dt.date(2017, 1, 3))
+    assert "dynamicpruningexpression" in _executed(q).lower()

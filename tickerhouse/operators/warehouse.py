@@ -139,8 +139,13 @@ def daily_place_volume(sales: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def place_volume(agg_volume: DataFrame, dim_date: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """A published id-keyed volume summary re-keyed by (date, city, state)."""
-    return (agg_volume.join(dim_date.select("date_id", "date"), "date_id")
+    """A published id-keyed volume summary re-keyed by (date, city, state).
+
+    The join also matches the year partition column, so a date filter on the
+    dimension prunes the summary's year folders at run time (dynamic partition pruning).
+    """
+    days = dim_date.select("date_id", "date", F.col("year").cast("int").alias("year"))
+    return (agg_volume.join(days, ["date_id", "year"])
             .join(dim_location, "location_id").select("date", "city", "state", "volume"))
 
 
@@ -152,7 +157,9 @@ def quarterly_company_revenue(facts: DataFrame) -> DataFrame:
 
 def revenue_with_quarters(agg_revenue: DataFrame, dim_quarter: DataFrame) -> DataFrame:
     """A published quarter-keyed revenue summary re-keyed by (year, quarter)."""
-    return agg_revenue.join(dim_quarter, "quarter_id").select("year", "quarter", "stock_symbol", "revenue")
+    quarters = dim_quarter.select("quarter_id", "quarter", F.col("year").cast("int").alias("year"))
+    return agg_revenue.join(quarters, ["quarter_id", "year"]).select(
+        F.col("year").cast("smallint").alias("year"), "quarter", "stock_symbol", "revenue")
 
 
 def repeated_revenue_quarters(revenue: DataFrame) -> DataFrame:
@@ -162,12 +169,16 @@ def repeated_revenue_quarters(revenue: DataFrame) -> DataFrame:
 
 
 def agg_stock_volume(fact_daily: DataFrame) -> DataFrame:
-    """Summary of daily volume per (date, location)."""
-    return (fact_daily.groupBy("date_id", "location_id")
-            .agg(F.sum("volume").alias("volume")))
+    """Summary of daily volume per (date, location), carrying the facts' year partition key.
+
+    A date id belongs to exactly one year, so keeping ``year`` does not change the
+    groups; it lets the stored summary be partitioned like the facts.
+    """
+    return (fact_daily.groupBy("date_id", "location_id", "year")
+            .agg(F.sum("volume").cast("bigint").alias("volume")))
 
 
 def agg_quarterly_revenue(fact_quarterly: DataFrame) -> DataFrame:
-    """Summary of revenue per (quarter, company) over the quarterly facts."""
-    return (fact_quarterly.groupBy("quarter_id", "stock_symbol")
+    """Summary of revenue per (quarter, company) over the quarterly facts, with their year."""
+    return (fact_quarterly.groupBy("quarter_id", "stock_symbol", "year")
             .agg(F.sum("revenue").cast("decimal(16,2)").alias("revenue")))

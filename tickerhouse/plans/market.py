@@ -351,9 +351,9 @@ def publish_warehouse(spark: SparkSession, odb_dir: str, layer_dir: str) -> str:
     }
     summaries = {
         "agg_stock_volume": (
-            lambda read: warehouse.agg_stock_volume(read("fact_daily_stock")), None),
+            lambda read: warehouse.agg_stock_volume(read("fact_daily_stock")), ["year"]),
         "agg_quarterly_revenue": (
-            lambda read: warehouse.agg_quarterly_revenue(read("fact_quarterly_stock")), None),
+            lambda read: warehouse.agg_quarterly_revenue(read("fact_quarterly_stock")), ["year"]),
     }
     tables = [dims, facts, summaries]
     return publish_layer(spark, layer_dir, tables, _dw_checks)
@@ -410,12 +410,12 @@ def fact_quarterly_stock(spark: SparkSession, root: str) -> DataFrame:
 
 def agg_stock_volume(spark: SparkSession, root: str) -> DataFrame:
     """Daily volume per date id and location."""
-    return _model(spark, root).agg_volume
+    return _model(spark, root).agg_volume.drop("year")
 
 
 def agg_quarterly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per quarter id and company."""
-    return _model(spark, root).agg_revenue
+    return _model(spark, root).agg_revenue.drop("year")
 
 
 # ---------------------------------------------------------------- OLAP
