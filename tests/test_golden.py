@@ -195,3 +195,23 @@ def test_refresh_replaces_only_refreshed_symbols(spark, root):
     assert spark.read.parquet(f"{out}/rejects").count() == 1
     market.apply_price_refresh(spark, f"{out}/bars", f"{out}/rejects", refreshed, companies)
     assert sorted(map(tuple, spark.read.parquet(f"{out}/bars").select(*existing.columns).collect())) == want
+
+
+def test_polarity_emotion_and_previews(spark, root):
+    pol = [tuple(r) for r in analysis.polarity_score(spark, root).collect()]
+    assert [(y, q, s, p, n, m) for y, q, s, p, n, m, _ in pol] == [(2018, 1, "AAA", 4, 2, 6)]
+    assert round(pol[0][-1], 6) == round(200 / 6, 6)
+    emo = {r["date"]: r for r in analysis.emotion_scores(spark, root).collect()}
+    assert emo[dt.date(2018, 1, 2)]["joy"] == 2 and emo[dt.date(2018, 1, 2)]["net"] == 100.0
+    assert emo[dt.date(2018, 1, 4)]["anger"] == 1 and emo[dt.date(2018, 1, 4)]["sadness"] == 1
+    tail = [tuple(r) for r in quality.preview_rows(spark, root, n=2, end="tail").collect()]
+    assert tail == [(4, Decimal("-0.25"), 2017, "CC.B"), (1, Decimal("9.00"), 2018, "DDD")]
+    head = [tuple(r) for r in quality.preview_rows(spark, root, n=1).collect()]
+    assert head == [(1, Decimal("1.50"), 2018, "AAA")]
+
+
+def test_top_k_by_state(spark, root):
+    from tickerhouse.operators import olap
+    from tickerhouse.plans.market import MarketModel
+    top = olap.volume_by_state(MarketModel(spark, root).daily_volume, dt.date(2018, 1, 2), k=1).collect()
+    assert [tuple(r) for r in top] == [("California", 250)]
