@@ -165,14 +165,15 @@ def clean_company_listing(spark: SparkSession, root: str, out: str | None = None
 
 
 def clean_price_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean the price files: write rejects, the bar table by year and a combined CSV."""
+    """Clean the price files: write rejects, the bar table by year and a combined CSV.
+
+    Rejects and bars each scan the raw lines (parsing is a projection), which costs
+    less than staging every parsed raw line for both.
+    """
     m = _model(spark, root)
     out = out or new_run_dir(spark, "clean_price_history")
-    sink_table(m.parsed_bars, f"{out}/_parsed")
-    parsed = spark.read.parquet(f"{out}/_parsed")
-    sink_table(cleaning.rejected_lines_from(parsed), f"{out}/rejects")
-    bars = cleaning.clean_bars_from(parsed)
-    sink_table(bars.withColumn("year", F.year("date")), f"{out}/bars", partition_by=["year"])
+    sink_table(m.rejects, f"{out}/rejects")
+    sink_table(m.bars.withColumn("year", F.year("date")), f"{out}/bars", partition_by=["year"])
     table = spark.read.parquet(f"{out}/bars").drop("year")
     sink_csv(table.select(F.col("date").alias("Date"), F.col("open").alias("Open"),
                           F.col("high").alias("High"), F.col("low").alias("Low"),
