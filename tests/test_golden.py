@@ -123,10 +123,11 @@ def test_constant_sentiment_gives_null_statistics(spark):
 def test_streams_equal_batch(spark, root):
     batch = _rows(messages.sentiment_counts(spark, root), "stock_symbol", "bearish", "bullish", "unemotional")
     for cap in (1, 3, 100):
-        snap = _rows(streams.stream_sentiment_snapshots(spark, root, cap=cap),
+        snap = _rows(streams.stream_sentiment_snapshots(spark, root, cap=cap, files_per_trigger=1),
                      "stock_symbol", "bearish", "bullish", "unemotional")
         assert snap == batch
-    snaps = streams.sentiment_snapshots(spark, root, cap=2).collect()
+    snaps = streams.sentiment_snapshots(spark, root, cap=2, files_per_trigger=1).collect()
+    assert len({r["snapshot_id"] for r in snaps}) > 1
     by_symbol = {}
     for r in sorted(snaps, key=lambda r: r["snapshot_id"]):
         prev = by_symbol.get(r["stock_symbol"])
