@@ -38,7 +38,7 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, num_features: int = 1 << 16, reg: float = 0.01,
-        max_iter: int = 30) -> PipelineModel:
+        max_iter: int = 10) -> PipelineModel:
     """Fit the tokenizer-hash-IDF-logistic pipeline on labelled records."""
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
