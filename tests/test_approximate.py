@@ -4,26 +4,38 @@ from __future__ import annotations
 
 import bisect
 
-from tests.conftest import duck
+import os
+
+import pytest
+
+from tests.conftest import data_root, duck
 from tickerhouse.plans import market, market_sql, messages
 
 
-def test_distinct_bodies_within_five_percent(spark, sf01):
-    exact = dict(duck(sf01).execute(
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request):
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
+def test_distinct_bodies_within_five_percent(spark, tables):
+    exact = dict(duck(tables).execute(
         "SELECT stock_code, count(DISTINCT body) FROM message_records GROUP BY 1").fetchall())
-    got = {r["stock_symbol"]: r["distinct_bodies"] for r in messages.approx_distinct_bodies(spark, sf01).collect()}
+    got = {r["stock_symbol"]: r["distinct_bodies"] for r in messages.approx_distinct_bodies(spark, tables).collect()}
     assert set(got) == set(exact)
     for symbol, n in exact.items():
         assert abs(got[symbol] - n) <= 0.05 * n
 
 
-def test_volume_quantile_ranks_within_one_percent(spark, sf01):
-    rows = duck(sf01).execute(market_sql.MARKET_CTES + """
+def test_volume_quantile_ranks_within_one_percent(spark, tables):
+    rows = duck(tables).execute(market_sql.MARKET_CTES + """
         SELECT c.state, b.volume FROM bars b JOIN companies c USING (stock_symbol)""").fetchall()
     by_state = {}
     for state, volume in rows:
         by_state.setdefault(state, []).append(volume)
-    got = {r["state"]: r for r in market.approx_volume_quantiles(spark, sf01).collect()}
+    got = {r["state"]: r for r in market.approx_volume_quantiles(spark, tables).collect()}
     assert set(got) == set(by_state)
     for state, volumes in by_state.items():
         volumes.sort()
