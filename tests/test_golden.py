@@ -185,17 +185,20 @@ def test_refresh_replaces_only_refreshed_symbols(spark, root):
     refreshed = spark.createDataFrame([
         ("AAA.csv", "2018-02-01", "1", "2", "1", "2", "2", "10"),
         ("AAA.csv", "2018-02-02", "bad", "2", "1", "2", "2", "10"),
+        ("CC.B.csv", "2018-02-02", "null", "null", "null", "null", "null", "null"),
     ], schemas.RAW_BARS)
     want = sorted(map(tuple, cleaning.refresh_bars(existing, refreshed, companies).collect()))
     existing.write.partitionBy("stock_symbol").parquet(f"{out}/bars")
     market.apply_price_refresh(spark, f"{out}/bars", f"{out}/rejects", refreshed, companies)
-    got = spark.read.parquet(f"{out}/bars").select(*existing.columns)
+    got = market.read_bar_table(spark, f"{out}/bars").select(*existing.columns)
     assert sorted(map(tuple, got.collect())) == want
     assert [r["stock_symbol"] for r in got.where("stock_symbol = 'AAA'").collect()] == ["AAA"]
     assert got.where("stock_symbol = 'BBB'").count() == 1
-    assert spark.read.parquet(f"{out}/rejects").count() == 1
+    assert got.where("stock_symbol = 'CC.B'").count() == 0
+    assert spark.read.parquet(f"{out}/rejects").count() == 2
     market.apply_price_refresh(spark, f"{out}/bars", f"{out}/rejects", refreshed, companies)
-    assert sorted(map(tuple, spark.read.parquet(f"{out}/bars").select(*existing.columns).collect())) == want
+    again = market.read_bar_table(spark, f"{out}/bars").select(*existing.columns)
+    assert sorted(map(tuple, again.collect())) == want
 
 
 def test_polarity_emotion_and_previews(spark, root):

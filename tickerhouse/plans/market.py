@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -216,12 +217,34 @@ def apply_price_refresh(spark: SparkSession, table_path: str, rejects_path: str,
     The bar table is partitioned by symbol and written with dynamic partition
     overwrite, so only refreshed symbols' partitions are replaced and rerunning the
     same refresh rewrites the same partitions. Rejected lines are quarantined the
-    same way, per symbol.
+    same way, per symbol. Every refreshed symbol is also logged in the table's
+    ``_refreshes`` folder with whether its new file gave any bar: an overwrite with
+    no rows cannot replace a partition, so ``read_bar_table`` hides the old bars of
+    a symbol whose latest refresh gave none.
     """
     apply_job_conf(spark)
     parsed = cleaning.parse_bars(refreshed_raw, companies)
     sink_table(cleaning.rejected_lines_from(parsed), rejects_path, partition_by=["stock_symbol"])
     sink_table(cleaning.clean_bars_from(parsed), table_path, partition_by=["stock_symbol"])
+    refreshed = (refreshed_raw.select(cleaning.symbol_of_file(F.col("file_name")).alias("stock_symbol"))
+                 .distinct().join(companies.select("stock_symbol"), "stock_symbol", "left_semi"))
+    with_bars = (parsed.where(~F.col("bad")).select("stock_symbol").distinct()
+                 .withColumn("has", F.lit(True)))
+    log = refreshed.join(with_bars, "stock_symbol", "left").select(
+        "stock_symbol", F.coalesce("has", F.lit(False)).alias("has_bars"),
+        F.current_timestamp().alias("refreshed_at"))
+    sink_table(log, f"{table_path}/_refreshes", mode="append")
+
+
+def read_bar_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The refreshed bar table, without symbols whose latest refresh gave no bar."""
+    bars = spark.read.parquet(table_path)
+    try:
+        log = spark.read.parquet(f"{table_path}/_refreshes")
+    except AnalysisException:
+        return bars
+    latest = log.groupBy("stock_symbol").agg(F.max_by("has_bars", "refreshed_at").alias("has_bars"))
+    return bars.join(latest.where(~F.col("has_bars")).select("stock_symbol"), "stock_symbol", "left_anti")
 
 
 def refresh_price_history(spark: SparkSession, root: str, refreshed_root: str | None = None) -> DataFrame:
@@ -229,8 +252,8 @@ def refresh_price_history(spark: SparkSession, root: str, refreshed_root: str |
 
     The table starts as the clean bars of ``root``; the refreshed batch is the raw price
     files under ``refreshed_root`` (by default the same files, which must leave the
-    table unchanged). A refreshed symbol whose new file yields no valid bar keeps its
-    old partition, since an overwrite with no rows leaves a partition in place.
+    table unchanged). A refreshed symbol whose new file yields no valid bar ends with
+    no bars (see ``read_bar_table``).
     """
     m = _model(spark, root)
     out = new_run_dir(spark, "refresh_price_history")
@@ -238,7 +261,7 @@ def refresh_price_history(spark: SparkSession, root: str, refreshed_root: str |
     sink_table(m.bars, table_path, partition_by=["stock_symbol"])
     refreshed_raw = Inputs(spark, refreshed_root or root).raw_bars
     apply_price_refresh(spark, table_path, f"{out}/rejects", refreshed_raw, m.companies)
-    return spark.read.parquet(table_path).select(
+    return read_bar_table(spark, table_path).select(
         "stock_symbol", "date", "open", "high", "low", "close", "volume")
 
 
