@@ -61,9 +61,13 @@ def fold(key: str = "doc_id", folds: int = 5):
 
 
 def with_columns(df: DataFrame, columns: list[str], made: str, start: Callable[[], Callable[..., dict]]) -> DataFrame:
-    """``df`` and the new columns ``made`` (a DDL string), computed from some of its columns as in ``map_batches``."""
+    """``df`` and the new columns ``made`` (a DDL string), computed from some of its columns as in ``map_batches``.
+
+    Columns of ``df`` that have the name of a new one are replaced.
+    """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     new = T.StructType.fromDDL(made)
+    df = df.drop(*(name for name in new.names if name not in columns))
     schema = T.StructType([*df.schema, *new])
     arrow, places = to_arrow_schema(new), [df.columns.index(c) for c in columns]
 

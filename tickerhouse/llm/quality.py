@@ -21,6 +21,7 @@ from tickerhouse.llm.learning import column_matrix, isotonic, summed
 
 FEATURES = 384  # random Fourier features
 KERNEL_WIDTH = 4.0  # in standard deviations of a statistic
+STATISTICS = 25  # of a text
 RIDGE = 1e-4  # per labelled row
 BINS = 400  # of ridge scores, for the calibration
 
@@ -37,7 +38,7 @@ def statistics(text: str | None) -> list[float]:
     data = (text or "").encode()
     words = data.split()
     if not words:
-        return [0.0] * 25
+        return [0.0] * STATISTICS
     shares = np.bincount(CLASSES[np.frombuffer(data, np.uint8)], minlength=9) / len(data)
     lengths = np.fromiter(map(len, words), np.float64, len(words))
     counts = Counter(words)
@@ -93,7 +94,8 @@ def fit_quality(labelled: DataFrame, seed: int = 7) -> QualityModel:
     labelled = labelled.select("x", F.col("good").cast("double"))
     sums = summed(labelled, moments)
     if sums is None:
-        return QualityModel(np.zeros(1), np.ones(1), np.zeros((1, 1)), np.zeros(1), np.zeros(2), np.zeros(1), np.full(1, 0.5))
+        return QualityModel(np.zeros(STATISTICS), np.ones(STATISTICS), np.zeros((STATISTICS, 1)), np.zeros(1), np.zeros(2),
+                            np.zeros(1), np.full(1, 0.5))
     rows, good = sums[:2]
     mean, square = sums[2:].reshape(2, -1) / rows
     scale = np.sqrt(np.maximum(square - mean ** 2, 1e-12))
