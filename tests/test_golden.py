@@ -10,6 +10,7 @@ import pytest
 
 from tests import golden
 from tests.conftest import assert_same_rows
+from tickerhouse.streaming import jobs
 from tickerhouse.plans import analysis, market, market_sql, messages, quality, streams
 
 
@@ -122,11 +123,14 @@ def test_constant_sentiment_gives_null_statistics(spark):
 
 def test_streams_equal_batch(spark, root):
     batch = _rows(messages.sentiment_counts(spark, root), "stock_symbol", "bearish", "bullish", "unemotional")
-    for cap in (1, 3, 100):
-        snap = _rows(streams.stream_sentiment_snapshots(spark, root, cap=cap, files_per_trigger=1),
-                     "stock_symbol", "bearish", "bullish", "unemotional")
-        assert snap == batch
-    snaps = streams.sentiment_snapshots(spark, root, cap=2, files_per_trigger=1).collect()
+    snap = _rows(streams.stream_sentiment_snapshots(spark, root), "stock_symbol", "bearish", "bullish", "unemotional")
+    assert snap == batch
+    fact = tempfile.mkdtemp(prefix="snapshots-") + "/fact"
+    records = spark.read.parquet(f"{root}/message_records.parquet").repartition(4)
+    records.write.parquet(f"{fact}-records")
+    stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).parquet(f"{fact}-records")
+    jobs.stream_sentiment_snapshots(spark, stream, fact)
+    snaps = jobs.read_snapshots(spark, fact).collect()
     assert len({r["snapshot_id"] for r in snaps}) > 1
     by_symbol = {}
     for r in sorted(snaps, key=lambda r: r["snapshot_id"]):
@@ -199,6 +203,11 @@ def test_refresh_replaces_only_refreshed_symbols(spark, root):
     market.apply_price_refresh(spark, f"{out}/bars", f"{out}/rejects", refreshed, companies)
     again = market.read_bar_table(spark, f"{out}/bars").select(*existing.columns)
     assert sorted(map(tuple, again.collect())) == want
+    assert market.read_rejected_lines(spark, f"{out}/bars", f"{out}/rejects").count() == 2
+    clean = refreshed.where("Open = '1'")
+    market.apply_price_refresh(spark, f"{out}/bars", f"{out}/rejects", clean, companies)
+    left = market.read_rejected_lines(spark, f"{out}/bars", f"{out}/rejects")
+    assert {r["stock_symbol"] for r in left.collect()} == {"CC.B"}
 
 
 def test_polarity_emotion_and_previews(spark, root):

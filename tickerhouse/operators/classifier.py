@@ -37,12 +37,12 @@ def _features(df: DataFrame) -> DataFrame:
     return df.withColumn("words", tokens(F.coalesce(F.col("body"), F.lit(""))))
 
 
-def fit(train: DataFrame, num_features: int = 1 << 16, reg: float = 0.01,
-        max_iter: int = 10) -> PipelineModel:
+def fit(train: DataFrame, num_features: int = 1 << 18, reg: float = 0.01,
+        max_iter: int = 50) -> PipelineModel:
     """Fit the tokenizer-hash-IDF-logistic pipeline on labelled records."""
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter),
     ])
     return pipeline.fit(_features(train))

@@ -117,7 +117,7 @@ def clean_price_history(raw_bars: DataFrame, companies: DataFrame,
 
 def parse_quarter_labels(revenue_cells: DataFrame) -> DataFrame:
     """Distinct sheet labels with their cleaned text, quarter and year (null if not a quarter)."""
-    labels = revenue_cells.select("label").where(F.col("label").isNotNull()).distinct()
+    labels = revenue_cells.select("label").distinct()
     cleaned = parsing.clean_label(F.col("label"))
     return labels.select(
         "label",
@@ -127,22 +127,36 @@ def parse_quarter_labels(revenue_cells: DataFrame) -> DataFrame:
     )
 
 
-def clean_quarterly_revenue(revenue_cells: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Quarterly revenue in billions from every manifest workbook's sheet rows.
+def parse_revenue(revenue_cells: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Sheet rows of manifest workbooks that hold a quarter and a value, with the value as delivered.
 
-    Footnote labels and null values are dropped; repeated quarters all stay. The rows
-    are unordered; the cleaning job sorts what it delivers, so pipelines built on this
-    table carry no global sort.
+    ``revenue`` is null where the value does not fit the revenue column.
     """
     cells = revenue_cells.join(manifest, "file_name")
     cleaned = parsing.clean_label(F.col("label"))
-    rows = cells.select(
+    return cells.select(
         parsing.label_quarter(cleaned).alias("quarter"),
         parsing.scale_revenue(F.col("value"), F.col("in_millions")).alias("revenue"),
         parsing.label_year(cleaned).alias("year"),
-        F.col("stock_symbol").alias("company_code"),
-    ).where(F.col("quarter").isNotNull() & F.col("revenue").isNotNull())
-    return rows
+        F.col("stock_symbol").alias("company_code"), "file_name", "label", "value",
+    ).where(F.col("quarter").isNotNull() & F.col("value").isNotNull())
+
+
+def clean_quarterly_revenue(revenue_cells: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Quarterly revenue in billions from every manifest workbook's sheet rows.
+
+    Footnote labels and null values are dropped; repeated quarters all stay; values that
+    do not fit are in ``rejected_revenue``. The rows are unordered; the cleaning job
+    sorts what it delivers, so pipelines built on this table carry no global sort.
+    """
+    return parse_revenue(revenue_cells, manifest).where(F.col("revenue").isNotNull()).select(
+        "quarter", "revenue", "year", "company_code")
+
+
+def rejected_revenue(revenue_cells: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Sheet rows whose revenue is too large for the revenue column, as delivered."""
+    return parse_revenue(revenue_cells, manifest).where(F.col("revenue").isNull()).select(
+        "file_name", "company_code", "year", "quarter", "label", "value")
 
 
 def stale_price_files(companies: DataFrame, bar_files: DataFrame, live: bool = False) -> DataFrame:

@@ -48,8 +48,8 @@ def stream_records(pages: DataFrame) -> DataFrame:
 
 
 def encode_records(records: DataFrame) -> DataFrame:
-    """One JSON object per stream record, in a ``value`` column (nulls omitted)."""
-    return records.select(F.to_json(F.struct(*STREAM_FIELDS)).alias("value"))
+    """One JSON object per stream record, in a ``value`` column; every key is there, null or not."""
+    return records.select(F.to_json(F.struct(*STREAM_FIELDS), {"ignoreNullFields": "false"}).alias("value"))
 
 
 def decode_records(values: DataFrame) -> DataFrame:

@@ -184,10 +184,11 @@ def clean_price_history(spark: SparkSession, root: str, out: str | None = None)
 
 
 def clean_quarterly_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean the revenue sheets: write the clean revenue table and its CSV."""
+    """Clean the revenue sheets: write the clean revenue table, its CSV and the values too large for it."""
     m = _model(spark, root)
     out = out or new_run_dir(spark, "clean_quarterly_revenue")
     sink_table(m.revenue, f"{out}/revenue")
+    sink_table(cleaning.rejected_revenue(m.inputs.revenue_cells, m.inputs.revenue_manifest), f"{out}/rejects")
     table = spark.read.parquet(f"{out}/revenue")
     sink_csv(table.select(F.concat(F.lit("Q"), F.col("quarter")).alias("quarter"), "revenue", "year",
                           "company_code"), f"{out}/revenue_csv")
@@ -217,21 +218,25 @@ def apply_price_refresh(spark: SparkSession, table_path: str, rejects_path: str,
     The bar table is partitioned by symbol and written with dynamic partition
     overwrite, so only refreshed symbols' partitions are replaced and rerunning the
     same refresh rewrites the same partitions. Rejected lines are quarantined the
-    same way, per symbol. Every refreshed symbol is also logged in the table's
+    same way, per symbol; ``read_rejected_lines`` shows those of each symbol's latest
+    refresh. Rows are gathered by symbol before a write, a hot symbol in several files. Every refreshed symbol is also logged in the table's
     ``_refreshes`` folder with whether its new file gave any bar: an overwrite with
     no rows cannot replace a partition, so ``read_bar_table`` hides the old bars of
     a symbol whose latest refresh gave none.
     """
     apply_job_conf(spark)
     parsed = cleaning.parse_bars(refreshed_raw, companies)
-    sink_table(cleaning.rejected_lines_from(parsed), rejects_path, partition_by=["stock_symbol"])
-    sink_table(cleaning.clean_bars_from(parsed), table_path, partition_by=["stock_symbol"])
+    sink_table(cleaning.rejected_lines_from(parsed).hint("rebalance", "stock_symbol"), rejects_path,
+               partition_by=["stock_symbol"])
+    sink_table(cleaning.clean_bars_from(parsed).hint("rebalance", "stock_symbol"), table_path, partition_by=["stock_symbol"])
     refreshed = (refreshed_raw.select(cleaning.symbol_of_file(F.col("file_name")).alias("stock_symbol"))
                  .distinct().join(companies.select("stock_symbol"), "stock_symbol", "left_semi"))
     with_bars = (parsed.where(~F.col("bad")).select("stock_symbol").distinct()
                  .withColumn("has", F.lit(True)))
-    log = refreshed.join(with_bars, "stock_symbol", "left").select(
+    with_rejects = parsed.where("bad").select("stock_symbol").distinct().withColumn("rejects", F.lit(True))
+    log = refreshed.join(with_bars, "stock_symbol", "left").join(with_rejects, "stock_symbol", "left").select(
         "stock_symbol", F.coalesce("has", F.lit(False)).alias("has_bars"),
+        F.coalesce("rejects", F.lit(False)).alias("has_rejects"),
         F.current_timestamp().alias("refreshed_at"))
     sink_table(log, f"{table_path}/_refreshes", mode="append")
 
@@ -247,6 +252,13 @@ def read_bar_table(spark: SparkSession, table_path: str) -> DataFrame:
     return bars.join(latest.where(~F.col("has_bars")).select("stock_symbol"), "stock_symbol", "left_anti")
 
 
+def read_rejected_lines(spark: SparkSession, table_path: str, rejects_path: str) -> DataFrame:
+    """Rejected price lines, without symbols whose latest refresh rejected none."""
+    log = spark.read.parquet(f"{table_path}/_refreshes")
+    latest = log.groupBy("stock_symbol").agg(F.max_by("has_rejects", "refreshed_at").alias("has_rejects"))
+    return spark.read.parquet(rejects_path).join(latest.where("has_rejects"), "stock_symbol", "left_semi")
+
+
 def refresh_price_history(spark: SparkSession, root: str, refreshed_root: str | None = None) -> DataFrame:
     """Upsert refreshed price files into the clean bar table.
 
@@ -258,7 +270,7 @@ def refresh_price_history(spark: SparkSession, root: str, refreshed_root: str |
     m = _model(spark, root)
     out = new_run_dir(spark, "refresh_price_history")
     table_path = f"{out}/bars"
-    sink_table(m.bars, table_path, partition_by=["stock_symbol"])
+    sink_table(m.bars.hint("rebalance", "stock_symbol"), table_path, partition_by=["stock_symbol"])
     refreshed_raw = Inputs(spark, refreshed_root or root).raw_bars
     apply_price_refresh(spark, table_path, f"{out}/rejects", refreshed_raw, m.companies)
     return read_bar_table(spark, table_path).select(
@@ -346,6 +358,17 @@ def _dw_checks(read):
     }
 
 
+def report_repeated_quarters(spark: SparkSession, revenue: DataFrame) -> DataFrame:
+    """Write every company quarter with several revenue rows to a table and log their number; return the table."""
+    repeated = warehouse.repeated_revenue_quarters(revenue)
+    path = f"{new_run_dir(spark, 'repeated_revenue_quarters')}/quarters"
+    sink_table(repeated, path)
+    written = spark.read.schema(repeated.schema).parquet(path)
+    if count := written.count():
+        log.warning("%s repeated revenue quarters split quarterly facts; listed in %s", count, path)
+    return written
+
+
 def publish_warehouse(spark: SparkSession, odb_dir: str, layer_dir: str) -> str:
     """Build the star schema from a published operational store and publish it checked.
 
@@ -357,9 +380,7 @@ def publish_warehouse(spark: SparkSession, odb_dir: str, layer_dir: str) -> str:
     company = spark.read.parquet(f"{odb}/company")
     sale = spark.read.parquet(f"{odb}/stock_sale").drop("year")
     revenue = spark.read.parquet(f"{odb}/company_revenue")
-    repeated = warehouse.repeated_revenue_quarters(revenue).limit(20).collect()
-    if repeated:
-        log.warning("repeated revenue quarters split quarterly facts: %s", repeated)
+    report_repeated_quarters(spark, revenue)
     dims = {
         "dim_date": (warehouse.date_dimension(sale), None),
         "dim_quarter": (warehouse.quarter_dimension(revenue), None),
@@ -426,9 +447,7 @@ def fact_daily_stock(spark: SparkSession, root: str) -> DataFrame:
 def fact_quarterly_stock(spark: SparkSession, root: str) -> DataFrame:
     """Quarterly facts per company quarter and reported revenue value."""
     m = _model(spark, root)
-    repeated = warehouse.repeated_revenue_quarters(m.company_revenue).limit(20).collect()
-    if repeated:
-        log.warning("repeated revenue quarters split quarterly facts: %s", repeated)
+    report_repeated_quarters(spark, m.company_revenue)
     return m.fact_quarterly.drop("year", "fact_id")
 
 

@@ -237,7 +237,7 @@ SELECT label, cleaned,
                            ELSE CAST(regexp_extract(cleaned, '^Q([1-4])([0-9]{2}|[0-9]{4})$', 2) AS INT)
                       END AS SMALLINT) END AS year
 FROM (SELECT DISTINCT label, regexp_replace(label, '[^\p{L}\p{N}/]', '', 'g') AS cleaned
-      FROM revenue_cells WHERE label IS NOT NULL)
+      FROM revenue_cells)
 """
 CLOSE_CHANGE_SQL = MARKET_CTES + """
 SELECT stock_symbol, date, close, volume,

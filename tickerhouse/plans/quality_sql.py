@@ -82,7 +82,9 @@ WITH listing AS (
 ), bars AS (
     SELECT regexp_replace(file_name, '\.csv$', '') AS stock_symbol,
            try_cast(Open AS DOUBLE) AS o, try_cast(High AS DOUBLE) AS h,
-           try_cast(Low AS DOUBLE) AS l, try_cast(Close AS DOUBLE) AS c
+           try_cast(Low AS DOUBLE) AS l, try_cast(Close AS DOUBLE) AS c,
+           nullif(Open, 'null') AS raw_o, nullif(High, 'null') AS raw_h, nullif(Low, 'null') AS raw_l,
+           nullif(Close, 'null') AS raw_c, nullif(Volume, 'null') AS raw_v
     FROM raw_bars
 ), revenue AS (
     SELECT CASE WHEN m.in_millions THEN c.value / 1000 ELSE c.value END AS revenue
@@ -104,6 +106,11 @@ WITH listing AS (
     UNION ALL SELECT 'raw_bars', 'High', 'fits_decimal_11_6', count(*) FILTER (WHERE h IS NOT NULL AND try_cast(h AS DECIMAL(11,6)) IS NULL) FROM bars
     UNION ALL SELECT 'raw_bars', 'Low', 'fits_decimal_11_6', count(*) FILTER (WHERE l IS NOT NULL AND try_cast(l AS DECIMAL(11,6)) IS NULL) FROM bars
     UNION ALL SELECT 'raw_bars', 'Close', 'fits_decimal_11_6', count(*) FILTER (WHERE c IS NOT NULL AND try_cast(c AS DECIMAL(11,6)) IS NULL) FROM bars
+    UNION ALL SELECT 'raw_bars', 'Open', 'not_null', count(*) FILTER (WHERE raw_o IS NULL) FROM bars
+    UNION ALL SELECT 'raw_bars', 'High', 'not_null', count(*) FILTER (WHERE raw_h IS NULL) FROM bars
+    UNION ALL SELECT 'raw_bars', 'Low', 'not_null', count(*) FILTER (WHERE raw_l IS NULL) FROM bars
+    UNION ALL SELECT 'raw_bars', 'Close', 'not_null', count(*) FILTER (WHERE raw_c IS NULL) FROM bars
+    UNION ALL SELECT 'raw_bars', 'Volume', 'not_null', count(*) FILTER (WHERE raw_v IS NULL) FROM bars
     UNION ALL SELECT 'revenue_cells', 'value', 'fits_decimal_6_2', count(*) FILTER (WHERE revenue IS NOT NULL AND try_cast(revenue AS DECIMAL(6,2)) IS NULL) FROM revenue
     UNION ALL SELECT 'message_records', 'stock_code', 'max_length_5', count(*) FILTER (WHERE length(stock_code) > 5) FROM message_records
     UNION ALL SELECT 'message_records', 'stock_title', 'max_length_100', count(*) FILTER (WHERE length(stock_title) > 100) FROM message_records

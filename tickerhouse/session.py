@@ -2,8 +2,7 @@
 
 Jobs write their tables under a workspace folder. On a cluster that folder must be
 shared storage, so it is taken from the session: ``tickerhouse.output.dir`` when set,
-else ``spark.checkpoint.dir``, else the SQL warehouse folder. Nothing here invents a
-machine-local temporary folder.
+else ``spark.checkpoint.dir``. Without either, jobs that write fail and say so.
 """
 
 from __future__ import annotations
@@ -45,13 +44,12 @@ def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, cores: int |
     """Settings sized for a given input volume (e.g. 100 TB on a large cluster).
 
     Shuffles start with about one partition per ``partition_bytes`` of input (at
-    least 2x the cores, at most 100k) and AQE coalesces them to the advisory size at
+    least 2x the cores) and AQE coalesces them to the advisory size at
     run time; scans read splits of the same size; skew splitting triggers at 4x the
     median partition above that size, so a symbol holding a third of the bars is cut
     into many tasks.
     """
     partitions = max(input_bytes // partition_bytes, 2 * (cores or 100), 200)
-    partitions = min(partitions, 100_000)
     size = str(partition_bytes)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
@@ -78,7 +76,8 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    raise ValueError("jobs write tables that all executors read: set tickerhouse.output.dir or "
+                     "spark.checkpoint.dir to a folder on shared storage")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
