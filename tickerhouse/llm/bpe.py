@@ -91,7 +91,7 @@ class PrefixBpe:
         found, before = {}, ""
         ends: list[int] = []  # ends[i]: the token that ends the encoding of the first i + 1 characters
         neighbours, apart, length, longest = self.neighbours, self.apart, self.length, self.longest
-        if len(neighbours) > 2_000_000:
+        if len(neighbours) > 500_000:
             neighbours.clear()
         for word in sorted(words):
             if word in self.final:
