@@ -13,9 +13,11 @@ Its normalizer and pre-tokenizer cut texts into words, and its merges rank the p
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -161,6 +163,12 @@ class PrefixBpe:
         return out
 
 
+@lru_cache(maxsize=1)
+def codec_for(spec: str) -> PrefixBpe:
+    """The encoder of a vocabulary; tasks that follow each other in one process share it."""
+    return PrefixBpe(spec)
+
+
 def encode_documents(docs: DataFrame, vocabulary: str, keep: list[str] | None = None) -> DataFrame:
     """Each document's token ids: the columns ``keep`` (default ``doc_id``) and ``ids`` array<int>.
 
@@ -172,8 +180,16 @@ def encode_documents(docs: DataFrame, vocabulary: str, keep: list[str] | None =
     schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField("ids", T.ArrayType(T.IntegerType(), False))])
 
     def start():
-        codec = PrefixBpe(spec.value)
-        return lambda text, *kept: dict(zip(keep, kept)) | {"ids": codec.encode(text)}
+        codec = codec_for(spec.value)
+
+        def encode(text, *kept):
+            gc.disable()  # nothing here makes cycles, and the collector would walk all remembered ids
+            try:
+                return dict(zip(keep, kept)) | {"ids": codec.encode(text)}
+            finally:
+                gc.enable()
+
+        return encode
 
     source = docs.withColumns({"text": F.coalesce("text", F.lit(""))})
     return map_batches(source, ["text", *keep], schema, start)
