@@ -11,6 +11,7 @@ import regex
 
 from tests.conftest import duck, normalize, spark_rows
 from tickerhouse.functions.text import TOKEN_PATTERN
+from tickerhouse.operators import stats
 from tickerhouse.plans import analysis, market_sql
 
 TOKEN = regex.compile(TOKEN_PATTERN)
@@ -164,13 +165,49 @@ def test_correlations_and_fit(spark, root):
         assert _close(g["slope"], slope) and _close(g["intercept"], intercept)
 
 
-def test_matrix_is_symmetric_with_unit_diagonal(spark, root):
-    rows = analysis.correlation_matrix(spark, root).collect()
-    cells = {(r["stock_symbol"], r["a"], r["b"]): r["r"] for r in rows}
+def _columns(rows):
+    """The panel's columns of one symbol, by name."""
+    _, close, volume, opened, high, low, sentiment = map(list, zip(*rows))
+    change = [c - (close[i - 1] if i else 0.0) for i, c in enumerate(close)]
+    return {"open": opened, "high": high, "low": low, "close": close, "volume": volume,
+            "afinn_sentiment": sentiment, "close_change": change}
+
+
+def test_correlation_matrix(spark, root):
+    panel = {sym: _columns(rows) for sym, rows in _panel(root).items()}
+    cells = {(r["stock_symbol"], r["a"], r["b"]): r["r"] for r in analysis.correlation_matrix(spark, root).collect()}
+    assert set(cells) == {(sym, a, b) for sym in panel for a in stats.CORRELATION_VARIABLES for b in stats.CORRELATION_VARIABLES}
     for (sym, a, b), r in cells.items():
-        assert _close(r, cells[(sym, b, a)])
-        if a == b and r is not None:
-            assert r == 1.0
+        assert _close(r, _r(panel[sym][a], panel[sym][b]), 1e-5)
+
+
+def test_pair_statistics(spark, root):
+    panel = {sym: _columns(rows) for sym, rows in _panel(root).items()}
+    found = analysis.pair_statistics(spark, root).collect()
+    assert {(r["stock_symbol"], r["x"], r["y"]) for r in found} == {(sym, *pair) for sym in panel for pair in stats.STAT_PAIRS}
+    for row in found:
+        x, y = panel[row["stock_symbol"]][row["x"]], panel[row["stock_symbol"]][row["y"]]
+        slope, intercept = _fit(x, y)
+        assert _close(row["r"], _r(x, y), 1e-5)
+        assert _close(row["slope"], slope, 1e-5) and _close(row["intercept"], intercept, 1e-5)
+
+
+def test_single_pair_statistics(spark, root):
+    panel = _panel(root)
+    correlations = {r["stock_symbol"]: r["r"] for r in analysis.pearson_correlation(spark, root).collect()}
+    lines = {r["stock_symbol"]: (r["slope"], r["intercept"]) for r in analysis.linear_fit(spark, root).collect()}
+    points = collections.defaultdict(list)
+    for r in analysis.fitted_points(spark, root).collect():
+        points[r["stock_symbol"]].append((r["date"], r["volume"], r["fitted"]))
+    assert set(correlations) == set(lines) == set(points) == set(panel)
+    for sym, rows in panel.items():
+        columns = _columns(rows)
+        slope, intercept = _fit(columns["afinn_sentiment"], columns["volume"])
+        assert _close(correlations[sym], _r(columns["afinn_sentiment"], columns["close"]))
+        assert _close(lines[sym][0], slope) and _close(lines[sym][1], intercept)
+        want = sorted((r[0], r[2], None if slope is None else intercept + slope * r[6]) for r in rows)
+        for got, point in zip(sorted(points[sym]), want, strict=True):
+            assert got[:2] == point[:2] and _close(got[2], point[2])
 
 
 def test_compare_lexicons(spark, root):

@@ -1,4 +1,4 @@
-"""Declared schemas of the raw inputs and of the tables the jobs publish.
+"""Declared schemas of the raw inputs and of message records.
 
 Inputs are always read with these schemas, never inferred, so a drifting file
 fails loudly instead of silently changing types.
@@ -53,49 +53,11 @@ STREAM_RECORD = (
     "sentiment string, message_id bigint"
 )
 
-# Published tables.
-CLEAN_COMPANIES = (
-    "stock_symbol string, company_name string, sector string, industry string, "
-    "city string, state string, position bigint"
-)
-CLEAN_BARS = (
-    "stock_symbol string, date date, open decimal(11,6), high decimal(11,6), "
-    "low decimal(11,6), close decimal(11,6), volume bigint"
-)
-CLEAN_REVENUE = "quarter tinyint, revenue decimal(6,2), year smallint, company_code string"
-LOCATION = "location_id int, city string, state string"
-COMPANY = "stock_symbol string, company_name string, location_id int, sector string, industry string"
-STOCK_SALE = (
-    "stock_sale_id bigint, stock_symbol string, date date, open decimal(11,6), "
-    "close decimal(11,6), high decimal(11,6), low decimal(11,6), volume bigint"
-)
-COMPANY_REVENUE = (
-    "company_revenue_id bigint, stock_symbol string, quarter tinyint, year smallint, "
-    "revenue decimal(6,2)"
-)
+# The table of loaded messages.
 MESSAGE = (
     "message_id bigint, tweet_text string, created_at string, basic_sentiment string, "
     "stock_symbol string, stock_title string"
 )
-DIM_DATE = (
-    "date_id int, date date, day tinyint, week tinyint, month tinyint, quarter tinyint, "
-    "year smallint"
-)
-DIM_COMPANY = "stock_symbol string, company_name string, sector string, industry string"
-DIM_QUARTER = "quarter_id int, quarter tinyint, year smallint"
-FACT_DAILY_STOCK = (
-    "fact_id bigint, date_id int, stock_symbol string, location_id int, open decimal(15,6), "
-    "close decimal(15,6), high decimal(15,6), low decimal(15,6), volume bigint, sentiment string"
-)
-FACT_QUARTERLY_STOCK = (
-    "fact_id bigint, quarter_id int, stock_symbol string, location_id int, revenue decimal(6,2), "
-    "open decimal(15,6), close decimal(15,6), high decimal(15,6), low decimal(15,6), volume bigint"
-)
-FACT_MARKET_SENTIMENT = (
-    "snapshot_id bigint, stock_symbol string, bearish bigint, bullish bigint, unemotional bigint"
-)
-AGG_STOCK_VOLUME = "agg_id bigint, date_id int, location_id int, volume bigint"
-AGG_QUARTERLY_REVENUE = "agg_id bigint, quarter_id int, stock_symbol string, revenue decimal(16,2)"
 
 # Column limits of the target tables (characters, and decimal precision, scale).
 SYMBOL_MAX_CHARS = 5
