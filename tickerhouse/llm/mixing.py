@@ -158,7 +158,9 @@ def mixed_documents(docs: DataFrame, weights: list[float], seed: int = 5) -> Dat
     keys = plan.select(F.struct("doc_id", "text_hash").alias("key"), "shards").dropDuplicates(["key"])
     packed = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
     placed = packed.join(keys, "key").select("row", "key", F.posexplode("shards").alias("turn", "shard"))
-    shuffled = placed.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed + 4), "key", "turn"))
+    # Shards are dealt out in turn: by their hashes, some tasks would get several and others none.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shuffled = placed.repartitionById(tasks, "shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed + 4), "key", "turn"))
     return shuffled.select("row.*")
 
 
