@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tests.llm.conftest import prose
 from tickerhouse.llm.common import read_table
 from tickerhouse.llm.quality import good_documents, quality_report
-from tickerhouse.llm.toxicity import toxicity_report
+from tickerhouse.llm.toxicity import learn_terms, toxicity_report
 
 
 def data(spark, root):
@@ -40,3 +41,18 @@ def test_odd_rows(spark, sf01, odd_documents, no_documents, clashing):
         assert report(no_documents, labels).count() == 0
         assert report(odd_documents, labels.limit(0)).count() == odd_documents.count()
     assert good_documents(clashing, labels, 0.0).columns == clashing.columns
+
+
+def test_terms_of_texts_that_share_a_long_word(spark):
+    """On made-up texts, of which 25 are copies of one with a word of their own at the end."""
+    copied = prose(0, 300) + " xylographs"
+
+    def short(seed: int) -> str:
+        return " ".join(word[:8] for word in prose(seed, 30).split()) + " yesterday"
+
+    toxic = [short(i) + " you blorf" * (i % 4 == 0) for i in range(1, 41)]
+    toxic += [f"{copied} {prose(-i, 1)}" for i in range(1, 26)]
+    clean = [short(i) for i in range(100, 300)]
+    rows = [(i, text, int(i < len(toxic))) for i, text in enumerate(toxic + clean)]
+    found = learn_terms(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert "blorf" in found and "xylographs" not in found

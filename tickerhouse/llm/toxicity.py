@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerhouse.llm.common import fold, map_batches, written
 from tickerhouse.llm.learning import summed
+from tickerhouse.llm.simhash import near_duplicates
 
 SAMPLE = 8_000  # labelled rows of each class from which terms are learned, at most
 TERMS = 768  # terms the classifier knows
@@ -41,18 +42,20 @@ def learn_terms(sample: DataFrame) -> list[str]:
 
     A term's purity is the share of toxic texts among those that hold it if both
     classes were equally common, with one clean text added to each count. Terms of few
-    toxic texts are left out. Texts whose long words have the same smallest hash are
-    mostly copies of each other and count once, or their rare words would look toxic.
+    toxic texts are left out. A group of near duplicates counts once for each term that
+    any of them holds, or the rare words of much copied texts would look toxic.
     """
+    sample = sample.withColumn("text_hash", F.xxhash64("text"))
+    groups = near_duplicates(sample).select("text_hash", "component").distinct()
+    sample = written(sample.dropDuplicates(["toxic", "text_hash"]).join(groups, "text_hash"), "toxicity_groups")
+    size = sample.select("toxic", "component").distinct().agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
+    if not size.toxic:
+        return []
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
     found = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array_compact(F.array(
         w, *(F.when(F.length(w) >= n, F.concat(F.substring(w, 1, n), F.lit("*"))) for n in PREFIXES))))))
-    family = F.array_min(F.transform(F.filter(words, lambda w: F.length(w) >= 9), lambda w: F.xxhash64(w)))
-    sample = sample.withColumn("family", F.coalesce(family, F.xxhash64("text"))).dropDuplicates(["toxic", "family"])
-    size = sample.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
-    if not size.toxic:
-        return []
-    counts = sample.select("toxic", F.explode(found).alias("term")).groupBy("term").agg(
+    counts = sample.select("toxic", "component", F.explode(found).alias("term")).distinct().groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).where(
             F.col("toxic") >= max(RARE, size.toxic // 100))
     rate = F.col("toxic") / size.toxic
