@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
@@ -56,3 +58,16 @@ def test_terms_of_texts_that_share_a_long_word(spark):
     rows = [(i, text, int(i < len(toxic))) for i, text in enumerate(toxic + clean)]
     found = learn_terms(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
     assert "blorf" in found and "xylographs" not in found
+
+
+def test_many_rare_insults(spark):
+    """On made-up texts: each toxic one holds one of 125 made-up insults, which no other word confirms."""
+    draw = random.Random(5)
+    words = ["".join(draw.choices("aeioulmnrst", k=draw.randint(2, 8))) for _ in range(2000)]
+    insults = ["".join(draw.choices("bcdfghjkpqvwxyz", k=7)) for _ in range(125)]
+    rows = [(i, " ".join(draw.choices(words, k=30) + [insults[i // 6 % 125]] * (i % 6 == 0)), int(i % 6 == 0)) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity_report(docs.drop("toxic"), docs).join(docs, "doc_id").where("held_out").collect()
+    assert not any(r.predicted for r in found if not r.toxic)
+    toxic = [r.predicted for r in found if r.toxic]
+    assert sum(toxic) >= 0.7 * len(toxic)

@@ -9,6 +9,7 @@ other. Its posteriors are the labels of a linear classifier over a wider set of
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,6 @@ SAMPLE = 8_000  # labelled rows of each class from which terms are learned, at m
 TERMS = 768  # terms the classifier knows
 RARE = 5  # toxic texts that hold a term, at least
 PURE = 0.95  # purity of a term, at least
-VOTERS = 256  # of them, those that vote: the purest
 PREFIXES = (4, 5, 6)  # letters of a pattern
 LETTERS = re.compile(r"[^\W\d_]+")
 DEPENDENT = 0.7  # correlation from which voters count as repeating each other
@@ -37,10 +37,10 @@ def terms(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in PREFIXES if len(word) >= n)]
 
 
-def learn_terms(sample: DataFrame) -> list[str]:
+def learn_terms(sample: DataFrame) -> dict[str, float]:
     """Terms of ``sample`` (``text``, ``toxic``) that mark toxic texts, the purest and commonest first.
 
-    A term's purity is the share of toxic texts among those that hold it if both
+    Each comes with the share of clean texts that hold it, one text added. A term's purity is the share of toxic texts among those that hold it if both
     classes were equally common, with one clean text added to each count. Terms of few
     toxic texts are left out. A group of near duplicates counts once for each term that
     any of them holds, or the rare words of much copied texts would look toxic.
@@ -51,21 +51,21 @@ def learn_terms(sample: DataFrame) -> list[str]:
     size = sample.select("toxic", "component").distinct().agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
     if not size.toxic:
-        return []
+        return {}
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
     found = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array_compact(F.array(
         w, *(F.when(F.length(w) >= n, F.concat(F.substring(w, 1, n), F.lit("*"))) for n in PREFIXES))))))
     counts = sample.select("toxic", "component", F.explode(found).alias("term")).distinct().groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).where(
-            F.col("toxic") >= max(RARE, size.toxic // 100))
+            F.col("toxic") >= RARE)
     rate = F.col("toxic") / size.toxic
     purity = rate / (rate + (F.col("clean") + 1) / (size.clean + 1))
     best = counts.withColumn("purity", purity).where(F.col("purity") >= PURE).orderBy(
         F.desc(F.col("purity") * F.log1p("toxic")), "term").limit(TERMS)
-    return [row.term for row in best.collect()]
+    return {row.term: (row.clean + 1) / (size.clean + 1) for row in best.collect()}
 
 
-def matched_terms(docs: DataFrame, known: list[str]) -> DataFrame:
+def matched_terms(docs: DataFrame, known: Iterable[str]) -> DataFrame:
     """``doc_id`` and ``hits``: the positions in ``known`` of the terms that each text holds."""
     place = {term: i for i, term in enumerate(known)}
     schema = docs.select("doc_id", F.array(F.lit(0)).alias("hits")).schema
@@ -114,13 +114,15 @@ class LabelModel:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def fit_label_model(hits: DataFrame, voters: int, prior: float) -> LabelModel:
+def fit_label_model(hits: DataFrame, wrong_at_most: np.ndarray, prior: float) -> LabelModel:
     """Expectation maximisation over all documents, starting from the texts on which any voter fires.
 
     Voters that fire on the same toxic texts repeat each other: each one's votes count
-    by one over the sum of its correlations with all voters.
+    by one over the sum of its correlations with all voters. Rare voters seldom meet
+    others that could confirm them, so none is taken to fire on more clean texts than
+    ``wrong_at_most``, its share among labelled ones.
     """
-    model = None
+    model, voters = None, len(wrong_at_most)
     for _ in range(SETTLED):
         def expected(batch: pa.RecordBatch, model: LabelModel | None = model) -> np.ndarray:
             votes = presence(batch.column(0), voters)
@@ -131,7 +133,8 @@ def fit_label_model(hits: DataFrame, voters: int, prior: float) -> LabelModel:
         rows, toxic = sums[:2]
         fired, wrong = sums[2:2 + voters], sums[2 + voters:2 + 2 * voters]
         a = (fired + 0.5) / (toxic + 1)
-        b = np.minimum((wrong + 0.5) / (rows - toxic + 1), a * 0.9)  # a voter never speaks for clean texts
+        b = np.minimum((wrong + 0.5) / (rows - toxic + 1), wrong_at_most)
+        b = np.minimum(b, a * 0.9)  # a voter never speaks for clean texts
         both = sums[2 + 2 * voters:].reshape(voters, voters) / max(toxic, 1e-9)
         spread = np.sqrt(np.maximum(a * (1 - a), 1e-9))
         related = np.clip((both - np.outer(a, a)) / np.outer(spread, spread), 0, 1)
@@ -177,7 +180,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataF
     if not known_terms:
         return docs.select("doc_id", (fold(folds=folds) == 0).alias("held_out"), F.lit(0.0).alias("score"))
     hits = written(matched_terms(docs, known_terms), "toxicity_terms")
-    model = fit_label_model(hits, min(VOTERS, len(known_terms)), float(np.clip(prior, 1e-4, 0.5)))
+    model = fit_label_model(hits, np.array(list(known_terms.values())), float(np.clip(prior, 1e-4, 0.5)))
     weights = fit_classifier(hits, model, len(known_terms))
     schema = hits.select("doc_id", F.lit(0.0).alias("score")).schema
 
