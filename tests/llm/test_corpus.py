@@ -84,6 +84,20 @@ def test_personal_data_rules(spark, no_documents, clashing):
     assert personal_data.personal_data_report(no_documents).count() == 0
 
 
+def test_personal_data_in_other_formats(spark):
+    # Made-up addresses and numbers; as many are written in other ways as in those that the rules know.
+    rows = []
+    for i in range(800):
+        number = f"{i * 7919 % 900 + 100}-{i * 7729 % 9000 + 1000}"
+        rows.append((i, [f"Write to user{i}@host.org today", f"Write to user{i} [at] host [dot] org today", f"Call +1 (617) {number} now",
+                         f"Call (617) {number} now", f"On 2024-0{i % 9 + 1}-1{i % 9} we met", f"Version 1.2.{i + 300}.4 is out",
+                         f"From user{i}@host", "Nothing"][i % 8]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redacted(docs).collect()}
+    wanted = ["Write to <email> today", "Write to <email> today", "Call <phone> now", "Call <phone> now"]
+    assert all(clean[i] == (wanted[i % 8] if i % 8 < 4 else text) for i, text in rows)
+
+
 def test_nearest_vectors(spark, sf01):
     table = read_table(spark, sf01, "embeddings")
     rows = {r.vec_id: np.array(r.embedding, float) for r in table.collect()}
