@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerhouse.llm import bpe, mixing, neighbours, personal_data, quality, simhash, toxicity
+from tickerhouse.llm import bpe, decontamination, mixing, neighbours, personal_data, quality, simhash, toxicity, vector_codes
 from tickerhouse.llm.common import read_table
 
 # Weights of the sources, in code-point order, repeating.
@@ -52,3 +52,13 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, learned from ``labels``."""
     return toxicity.toxicity_report(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def compressed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Code and error of every vector, with codebooks learned from all of them."""
+    return vector_codes.compression_report(read_table(spark, root, "embeddings"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that also stand in a benchmark item, ten or more in a row."""
+    return decontamination.contamination_report(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
