@@ -73,6 +73,11 @@ def test_unbox(spark):
         "ABC", "ABC", "Name, Inc.", "[]", '["a","b"]', None]
 
 
+def test_tokens_of_a_long_dotted_word(spark):
+    word = "a" + ".a" * 100_000
+    assert _one(spark, text.tokens, word + " b") == [word, "b"]
+
+
 def test_tokens(spark):
     got = _one(spark, text.tokens, "Don't win-win 3.5 1,200 U.S. über ’x q3 🚀ok")
     assert got == ["don't", "win", "win", "3.5", "1,200", "u.s", "über", "x", "q3", "ok"]

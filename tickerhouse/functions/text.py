@@ -15,7 +15,7 @@ CLEAN_TEXT_DELETE = r"[^a-zA-Z0-9 .,?$:/()]"
 # (straight or curly) or period between two letters, or a period or comma between two
 # digits, stays inside the token ("don't", "u.s", "3.5", "1,200").
 TOKEN_PATTERN = (
-    r"[\p{L}\p{N}_]+(?:(?:(?<=\p{L})['’.](?=\p{L})|(?<=\p{N})[.,](?=\p{N}))[\p{L}\p{N}_]+)*"
+    r"[\p{L}\p{N}_]++(?:(?:(?<=\p{L})['’.](?=\p{L})|(?<=\p{N})[.,](?=\p{N}))[\p{L}\p{N}_]++)*+"
 )
 
 

@@ -138,7 +138,7 @@ def parse_revenue(revenue_cells: DataFrame, manifest: DataFrame) -> DataFrame:
         parsing.label_quarter(cleaned).alias("quarter"),
         parsing.scale_revenue(F.col("value"), F.col("in_millions")).alias("revenue"),
         parsing.label_year(cleaned).alias("year"),
-        F.col("stock_symbol").alias("company_code"), "file_name", "label", "value",
+        F.col("stock_symbol").alias("company_code"), "file_name", "row_num", "label", "value",
     ).where(F.col("quarter").isNotNull() & F.col("value").isNotNull())
 
 

@@ -149,3 +149,23 @@ def tag_sentiment_agreement(daily_sentiment: DataFrame, tag_mix: DataFrame) -> D
             .agg(F.count(F.lit(1)).alias("days"),
                  F.count_if(F.col("tag_sign") == F.col("lexicon_sign")).alias("agreeing_days"))
             .withColumn("agreement", F.col("agreeing_days") / F.col("days")))
+
+
+def learn_word_scores(records: DataFrame, word_scores: DataFrame) -> DataFrame:
+    """A word lexicon from investors' own tags: positive scores for words of bullish messages.
+
+    Counts the distinct tagged messages that hold a token and compares both tags' shares by
+    smoothed log odds, so rare words stay close to 0. ``general_score`` is the word's
+    score in ``word_scores``.
+    """
+    tag = F.lower("sentiment")
+    tagged = records.where(tag.isin("bullish", "bearish")).select(
+        "body", "created_at", "stock_code", (tag == "bullish").alias("up")).distinct()
+    # '' is no token: it stands in every message, so its counts are those of all messages.
+    held = tagged.select("up", F.explode(F.array_union(F.array(F.lit("")), F.coalesce(tokens("body"), F.array()))).alias("token"))
+    counts = held.groupBy("token").agg(F.count_if("up").alias("bullish"), F.count_if(~F.col("up")).alias("bearish"))
+    everything = counts.where("token = ''")
+    share = lambda held_by, of_all: (F.col(held_by) + 1) / (everything.select(of_all).scalar() + 2)
+    scored = counts.where("token <> ''").withColumn("score", F.ln(share("bullish", "bullish") / share("bearish", "bearish")))
+    general = word_scores.select(F.col("word").alias("token"), F.col("score").alias("general_score"))
+    return scored.join(general, "token", "left").select("token", "bullish", "bearish", "score", "general_score")

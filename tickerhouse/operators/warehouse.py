@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tickerhouse.functions.calendar import date_parts
 
 PRICE_COLS = ["open", "close", "high", "low"]
+REVENUE_ROW = ["stock_symbol", "quarter", "year", "revenue"]
 
 
-def number_rows(keys: DataFrame, order: list, name: str) -> DataFrame:
-    """Number the rows of a dimension-sized set 1, 2, ... in the given order."""
-    return keys.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+def number_rows(keys: DataFrame, order: list, name: str, after: int = 0) -> DataFrame:
+    """Number the rows of a dimension-sized set 1, 2, ... in the given order, or on from ``after``."""
+    return keys.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + after).cast("int"))
 
 
 def location_dimension(companies: DataFrame) -> DataFrame:

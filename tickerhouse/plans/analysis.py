@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerhouse.operators import messages, sentiment, stats
+from tickerhouse.operators import cleaning, messages, next_move, scorecard, sentiment, stats, trading_days
 from tickerhouse.plans.market import MarketModel
 from tickerhouse.session import apply_job_conf, new_run_dir
 from tickerhouse.sources.files import sink_csv, sink_table
@@ -103,3 +105,46 @@ def tag_sentiment_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol and month, the share of days where lexicon sentiment and tags agree in sign."""
     records = Inputs(spark, root).message_records
     return sentiment.tag_sentiment_agreement(_daily_sentiment(spark, root), messages.daily_tag_mix(records))
+
+
+def learn_word_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every word of tagged messages with the score that the tags give it, beside the general lexicon's."""
+    inputs = Inputs(spark, root)
+    return sentiment.learn_word_scores(inputs.message_records, inputs.word_scores)
+
+
+def _trading_days(spark: SparkSession, root: str) -> DataFrame:
+    apply_job_conf(spark)
+    return trading_days.trading_day_sentiment(MarketModel(spark, root).bars, _distinct(spark, root), Inputs(spark, root).word_scores)
+
+
+def trading_day_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Each message on the first trading day that it can affect, beside that day's price change."""
+    return _trading_days(spark, root).drop("volume")
+
+
+def find_unusual_days(spark: SparkSession, root: str, window: int = 20, factor: float = 3.0) -> DataFrame:
+    """Days on which trading or talk about a stock jumps far above its recent level."""
+    return trading_days.unusual_days(_trading_days(spark, root), window, factor)
+
+
+def find_price_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of trading days missing from price histories, to be fetched again."""
+    apply_job_conf(spark)
+    return trading_days.price_gaps(MarketModel(spark, root).parsed_bars)
+
+
+def predict_next_move(spark: SparkSession, root: str, split: date = next_move.SPLIT) -> DataFrame:
+    """Chance of a higher next close for every trading day after ``split``, learned from the days up to it."""
+    path = f"{new_run_dir(spark, 'predict_next_move')}/facts"
+    facts = next_move.with_facts(_trading_days(spark, root))
+    sink_table(facts, path)  # the learner reads it many times
+    return next_move.predict_next_move(spark.read.schema(facts.schema).parquet(path), split)
+
+
+def company_scorecard(spark: SparkSession, root: str, as_of: date = cleaning.CLEAN_TO) -> DataFrame:
+    """Latest price, the year's range, revenue growth and investors' tags of every company."""
+    apply_job_conf(spark)
+    model = MarketModel(spark, root)
+    revenue = cleaning.parse_revenue(model.inputs.revenue_cells, model.inputs.revenue_manifest)
+    return scorecard.company_scorecard(model.companies, model.bars, revenue, model.inputs.message_records, as_of)

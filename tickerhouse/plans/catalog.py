@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tickerhouse.plans import analysis, market, messages, quality, streams
+from tickerhouse.plans import analysis, market, messages, quality, streams, updates
 
 JOBS = {
     name: getattr(module, name)
@@ -22,9 +22,12 @@ JOBS = {
         (analysis, ["tokenize_messages", "lexicon_score", "score_daily_sentiment", "polarity_score",
                     "emotion_scores", "compare_lexicons", "correlate_sentiment_with_prices",
                     "pearson_correlation", "linear_fit", "fitted_points", "correlation_matrix",
-                    "pair_statistics", "close_change", "tag_sentiment_agreement"]),
+                    "pair_statistics", "close_change", "tag_sentiment_agreement", "trading_day_sentiment",
+                    "find_price_gaps", "find_unusual_days", "predict_next_move", "learn_word_scores", "company_scorecard"]),
         (streams, ["publish_message_pages", "ingest_message_stream", "stream_sentiment_snapshots",
-                   "sentiment_snapshots", "latest_sentiment", "stream_daily_tag_counts"]),
+                   "sentiment_snapshots", "latest_sentiment", "stream_daily_tag_counts",
+                   "run_sentiment_feed"]),
+        (updates, ["update_warehouse"]),
         (quality, ["check_primary_keys", "check_foreign_keys", "check_domains", "load_report",
                    "profile_columns", "preview_rows", "tag_classifier"]),
     ]

@@ -22,7 +22,7 @@ from tickerhouse.session import apply_job_conf, new_run_dir
 from tickerhouse.functions import parsing
 from tickerhouse.sources import files
 from tickerhouse.sources.files import sink_csv, sink_table
-from tickerhouse.sources.layers import publish_layer, published_path
+from tickerhouse.sources.layers import publish_layer, published_path, published_reader
 from tickerhouse.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
@@ -125,11 +125,7 @@ class PublishedWarehouse:
     """
 
     def __init__(self, spark: SparkSession, layer_dir: str):
-        self.spark = spark
-        self.version_dir = published_path(spark, layer_dir)
-
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.version_dir}/{name}")
+        self.table = published_reader(spark, layer_dir)
 
     @cached_property
     def daily_volume(self) -> DataFrame:
@@ -386,6 +382,8 @@ def publish_warehouse(spark: SparkSession, odb_dir: str, layer_dir: str) -> str:
         "dim_quarter": (warehouse.quarter_dimension(revenue), None),
         "dim_location": (location.select("location_id", "city", "state"), None),
         "dim_company": (warehouse.company_dimension(company), None),
+        # The revenue rows that the facts are made of, by which an update knows what is new.
+        "loaded_revenue": (revenue.select(*warehouse.REVENUE_ROW), None),
     }
     facts = {
         "fact_daily_stock": (

@@ -260,3 +260,46 @@ SELECT k.stock_symbol, k.year, k.quarter,
        CAST(sum(k.volume) AS BIGINT) AS volume, count(DISTINCT k.date) AS days
 FROM keyed k GROUP BY k.stock_symbol, k.year, k.quarter
 """
+
+# Every company is set beside every market day here, as a check; the job does not.
+FIND_PRICE_GAPS_SQL = MARKET_CTES + """
+, market AS (SELECT date, row_number() OVER (ORDER BY date) AS number FROM (SELECT DISTINCT date FROM bars)),
+spans AS (SELECT stock_symbol, min(date) AS lo, max(date) AS hi FROM bars GROUP BY stock_symbol),
+missed AS (
+    SELECT s.stock_symbol, m.date, m.number - row_number() OVER (PARTITION BY s.stock_symbol ORDER BY m.date) AS run,
+           (s.stock_symbol, m.date) IN (SELECT (stock_symbol, date) FROM listed_bars) AS rejected
+    FROM spans s JOIN market m ON m.date BETWEEN s.lo AND s.hi
+    WHERE (s.stock_symbol, m.date) NOT IN (SELECT (stock_symbol, date) FROM bars)
+)
+SELECT stock_symbol, min(date) AS first_day, max(date) AS last_day, count(*) AS days, count_if(rejected) AS rejected_days
+FROM missed GROUP BY stock_symbol, run
+"""
+
+COMPANY_SCORECARD_SQL = MARKET_CTES + r"""
+, newest AS (SELECT DISTINCT ON (stock_symbol) stock_symbol, date, close FROM bars ORDER BY stock_symbol, date DESC, close DESC),
+year_range AS (SELECT stock_symbol, max(high) AS year_high, min(low) AS year_low FROM bars
+               WHERE date > DATE '2021-04-08' - INTERVAL 365 DAY GROUP BY stock_symbol),
+restated AS (
+    SELECT DISTINCT ON (stock_symbol, quarter, year) stock_symbol, quarter, year, revenue
+    FROM (SELECT stock_symbol, row_num, file_name, CAST(substr(cleaned, 2, 1) AS INT) AS quarter,
+                 2000 + CAST(right(cleaned, 2) AS INT) AS year,
+                 CAST(round_even(CASE WHEN in_millions THEN CAST(value AS DECIMAL(30,10)) * 0.001
+                                      ELSE CAST(value AS DECIMAL(30,10)) END, 2) AS DECIMAL(6,2)) AS revenue
+          FROM labelled_cells WHERE regexp_matches(cleaned, '^Q[1-4](20)?[0-9]{2}$') AND value IS NOT NULL)
+    WHERE make_date(year, quarter * 3, 1) + INTERVAL 1 MONTH <= DATE '2021-04-09'
+    ORDER BY stock_symbol, quarter, year, row_num DESC, file_name DESC
+),
+latest AS (SELECT DISTINCT ON (stock_symbol) * FROM restated ORDER BY stock_symbol, year DESC, quarter DESC),
+tags AS (
+    SELECT stock_code AS stock_symbol, count_if(lower(sentiment) = 'bullish') AS bullish, count_if(lower(sentiment) = 'bearish') AS bearish
+    FROM message_records
+    WHERE try_strptime(substr(created_at, 1, 10), '%Y-%m-%d') BETWEEN DATE '2020-04-09' AND DATE '2021-04-08' GROUP BY stock_code
+)
+SELECT c.stock_symbol, c.company_name, c.sector, n.date AS last_date, n.close AS last_close, y.year_high, y.year_low, l.revenue,
+       CASE WHEN b.revenue <> 0 THEN CAST(l.revenue AS DOUBLE) / b.revenue - 1 END AS revenue_growth,
+       coalesce(t.bullish, 0) AS bullish, coalesce(t.bearish, 0) AS bearish,
+       CASE WHEN t.bullish + t.bearish > 0 THEN t.bullish / (t.bullish + t.bearish) END AS bullish_share
+FROM companies c LEFT JOIN newest n USING (stock_symbol) LEFT JOIN year_range y USING (stock_symbol)
+LEFT JOIN latest l USING (stock_symbol) LEFT JOIN tags t USING (stock_symbol)
+LEFT JOIN restated b ON b.stock_symbol = c.stock_symbol AND b.quarter = l.quarter AND b.year = l.year - 1
+"""

@@ -93,3 +93,9 @@ SELECT message_id, stock_symbol AS stock_code, stock_title,
        regexp_replace(body, '[^a-zA-Z0-9 .,?$:/()]', '', 'g') AS body, created_at, sentiment
 FROM ({FLATTEN_MESSAGE_PAGES_SQL})
 """
+
+RUN_SENTIMENT_FEED_SQL = f"""
+SELECT stock_symbol, count_if(lower(sentiment) = 'bearish') AS bearish, count_if(lower(sentiment) = 'bullish') AS bullish,
+       count_if(sentiment = '') AS unemotional
+FROM ({FLATTEN_MESSAGE_PAGES_SQL}) GROUP BY stock_symbol
+"""
