@@ -7,6 +7,7 @@ import random
 
 from tokenizers import Tokenizer
 
+from tickerhouse.llm import bpe
 from tickerhouse.llm.bpe import PrefixBpe, decode_documents, encode_documents
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -31,3 +32,14 @@ def test_documents_round_trip(odd_documents, no_documents):
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.ids == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
     assert encode_documents(no_documents, VOCABULARY).count() == 0
+
+
+def test_memory_is_bounded_by_characters(monkeypatch):
+    """Made-up texts without spaces are forgotten at once, short chunks when there are many."""
+    monkeypatch.setattr(bpe, "REMEMBERED", 2_000)
+    codec, draw = PrefixBpe(open(VOCABULARY, encoding="utf-8").read()), random.Random(4)
+    library = Tokenizer.from_file(VOCABULARY)
+    for _ in range(40):
+        texts = ["".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(500)), " ".join(str(draw.random()) for _ in range(20))]
+        assert codec.encode(texts) == [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert sum(map(len, codec.known)) == codec.remembered <= 3_000 and max(map(len, codec.known)) <= bpe.LONGEST

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.conftest import prose
 from tickerhouse.llm.common import read_table
 from tickerhouse.llm.quality import good_documents, quality_report
-from tickerhouse.llm.toxicity import learn_terms, toxicity_report
+from tickerhouse.llm.toxicity import chance_sizes, learn_terms, toxicity_report
 
 
 def data(spark, root):
@@ -71,3 +71,22 @@ def test_many_rare_insults(spark):
     assert not any(r.predicted for r in found if not r.toxic)
     toxic = [r.predicted for r in found if r.toxic]
     assert sum(toxic) >= 0.7 * len(toxic)
+
+
+def test_rare_insults_among_as_many_clean_texts(spark):
+    """On made-up texts: 400 made-up insults, each in ten toxic texts, and as many clean texts as toxic ones."""
+    draw = random.Random(6)
+    words = ["".join(draw.choices("aeioulmnrst", k=draw.randint(2, 8))) for _ in range(2000)]
+    insults = ["".join(draw.choices("bcdfghjkpqvwxyz", k=7)) for _ in range(400)]
+    rows = [(i, " ".join(draw.choices(words, k=30) + [insults[i // 2 % 400]] * (i % 2)), i % 2) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity_report(docs.drop("toxic"), docs).join(docs, "doc_id").where("held_out").collect()
+    assert not any(r.predicted for r in found if not r.toxic)
+    toxic = [r.predicted for r in found if r.toxic]
+    assert sum(toxic) >= 0.9 * len(toxic)
+
+
+def test_words_pure_by_chance():
+    """Many words of eight texts without a leaning make the pure ones among them doubtful; insults alone do not."""
+    even = [(8, k, 100, 100 * (k == 8)) for k in range(9)]
+    assert chance_sizes(even, 0.5) == [8] and chance_sizes([(8, 8, 40, 40)], 0.5) == []

@@ -29,8 +29,10 @@ from tokenizers import Tokenizer
 
 from tickerhouse.llm.common import map_batches
 
-# White-space-free chunks of text whose ids a task remembers before it starts afresh.
-REMEMBERED = 300_000
+# Characters of white-space-free chunks whose ids a task remembers before it starts afresh, and
+# the longest chunk that it remembers: longer ones seldom come again.
+REMEMBERED = 3_000_000
+LONGEST = 40
 
 # How the pre-tokenizer cuts lower-case ASCII text; other text goes through the library.
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
@@ -68,6 +70,7 @@ class PrefixBpe:
         self.longest = max(self.length.values())
         self.neighbours: dict[int, bool] = {}  # by left << 20 | right
         self.known: dict[str, tuple[int, ...]] = {}
+        self.remembered = 0  # characters of known chunks
 
     def apart(self, left: int, right: int, before: int = 1 << 60) -> bool:
         """Whether BPE keeps two neighbouring tokens apart, looking at merges ranked under ``before``.
@@ -142,14 +145,18 @@ class PrefixBpe:
         pieces = [self.split_special.split(text) for text in texts]
         chunks = [[piece if i % 2 else piece.replace("\n", " ").split(" ") for i, piece in enumerate(text)]
                   for text in pieces]
-        if len(self.known) > REMEMBERED:
+        if self.remembered > REMEMBERED:
             self.known.clear()
-        known = self.known
+            self.remembered = 0
+        known, long = self.known, []
         new = {chunk for text in chunks for part in text[::2] for chunk in part if chunk not in known}
         cut = {chunk: self.words(chunk) for chunk in new}
         ids = self.encode_words({word for words in cut.values() for word in words})
         for chunk, words in cut.items():
             known[chunk] = ids[words[0]] if len(words) == 1 else tuple(t for word in words for t in ids[word])
+            self.remembered += len(chunk)
+            if len(chunk) > LONGEST:
+                long.append(chunk)
         out = []
         for text in chunks:
             tokens: list[int] = []
@@ -160,6 +167,9 @@ class PrefixBpe:
                     for chunk in part:
                         tokens += known[chunk]
             out.append(tokens)
+        for chunk in long:
+            self.remembered -= len(chunk)
+            del known[chunk]
         return out
 
 

@@ -9,18 +9,21 @@ tell long texts apart, large ones short texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tickerhouse.llm.common import with_columns
-from tickerhouse.llm.learning import summed
 
-# Terms are counted by hash in this many cells, so the counts have one size for any
-# corpus. Terms that share a cell add to each other's count.
-CELLS = 1 << 20
-BAND = (1e-4, 0.05)  # share of documents that hold a term: at least, at most
+# Share of documents that hold a term: at least, at most. So the band has no more terms than
+# 10,000 average documents hold, and may be sent to every task.
+BAND = (1e-4, 0.05)
+COUNTED = 1 << 21  # term hashes that a task sorts and adds up at once
 
 SHARES = (1 / 2, 1 / 8, 1 / 32, 1 / 128, 1 / 512, 1 / 2048)  # of all terms in a subset
 SUBSETS = 16  # of each size
@@ -36,16 +39,32 @@ def term_hashes(text: str | None) -> np.ndarray:
     return np.sort(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
 
 
-def terms_in_band(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
-    """A flag for each cell: whether its terms' document frequency, counted over all of ``docs``, is in the band."""
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        cells = np.concatenate([term_hashes(text) % np.uint64(CELLS) for text in batch.column(0).to_pylist()])
-        return np.r_[len(batch), np.bincount(cells.astype(np.int64), minlength=CELLS)]
+def document_frequencies(docs: DataFrame) -> DataFrame:
+    """``term`` (its hash as a signed number) and the number of rows of ``docs`` whose ``text`` holds it; tasks add up before rows move."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def added_up() -> pa.RecordBatch:
+            terms, rows = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(rows.astype(np.int64))], ["term", "docs"])
 
-    sums = summed(docs.select("text"), count)
-    if sums is None:
-        return np.ones(CELLS, bool)
-    return (sums[1:] >= band[0] * sums[0]) & (sums[1:] <= max(1.0, band[1] * sums[0]))
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                held.append(term_hashes(text))
+                size += len(held[-1])
+                if size >= COUNTED:
+                    yield added_up()
+                    held, size = [], 0
+        yield added_up()
+
+    return docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
+
+
+def terms_in_band(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
+    """Sorted hashes of the terms whose document frequency, counted over all of ``docs``, is in the band."""
+    rows = docs.count()
+    chosen = document_frequencies(docs).where((F.col("docs") >= band[0] * rows) & (F.col("docs") <= max(1.0, band[1] * rows)))
+    return np.sort(chosen.select("term").toArrow().column(0).to_numpy().view(np.uint64))
 
 
 def fingerprint(text: str | None, in_band: np.ndarray) -> str:
@@ -54,7 +73,9 @@ def fingerprint(text: str | None, in_band: np.ndarray) -> str:
     A subset's hash adds up those of its terms, so it depends on the set alone.
     """
     found = term_hashes(text)
-    kept = found[in_band[(found % np.uint64(CELLS)).astype(np.int64)]]
+    places = np.searchsorted(in_band, found)
+    kept = found[places < len(in_band)]
+    kept = kept[in_band[places[places < len(in_band)]] == kept]
     kept = kept if len(kept) else found
     mixed = (kept[:, None] ^ (kept[:, None] >> np.uint64(29))) * SALTS
     mixed ^= mixed >> np.uint64(32)
@@ -84,11 +105,10 @@ def likeness(a: str, b: str) -> float:
 
 def with_fingerprints(docs: DataFrame, in_band: np.ndarray, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """``docs`` with the fingerprint of one of its text columns. Null counts as empty; equal texts get equal fingerprints."""
-    flags = docs.sparkSession.sparkContext.broadcast(np.packbits(in_band))
+    known = docs.sparkSession.sparkContext.broadcast(in_band)
 
     def start():
-        known = np.unpackbits(flags.value).astype(bool)
-        return lambda texts: {name: [fingerprint(t, known) for t in texts]}
+        return lambda texts: {name: [fingerprint(t, known.value) for t in texts]}
 
     return with_columns(docs, [text], f"{name} string", start)
 
@@ -96,3 +116,26 @@ def with_fingerprints(docs: DataFrame, in_band: np.ndarray, text: str = "text",
 def with_likeness(prints: DataFrame, a: str, b: str, name: str) -> DataFrame:
     """``prints`` with the likeness of two fingerprint columns."""
     return with_columns(prints, [a, b], f"{name} double", lambda: lambda x, y: {name: list(map(likeness, x, y))})
+
+
+def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``docs`` with ``next_<column>`` of the row with the next ``doc_id``; the first row follows the last.
+
+    Rows of one id are ordered by a hash of their ``text``, rows without an id come last.
+    Rows are dealt out by ranges of ids. The first row of each range is also put at the
+    end of the range before, so each range finds its rows' followers by itself.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    at = F.col("doc_id").cast("double")
+    cuts = sorted(set(docs.select(at.alias("at")).approxQuantile("at", [i / parts for i in range(1, parts)], 0.2 / parts))) if parts > 1 else []
+    ranges = Bucketizer(splits=[-float("inf"), *(cuts or [0.0]), float("inf")], inputCol="at", outputCol="range")
+    key = F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    dealt = ranges.transform(docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"), F.coalesce(at, F.lit(float("inf"))).alias("at"))).drop("at")
+    firsts = sorted((r["range"], r["first"]) for r in dealt.groupBy("range").agg(F.min("key").alias("first")).collect())
+    before = [(first, firsts[i - 1][0]) for i, (_, first) in enumerate(firsts)]
+    known = docs.sparkSession.createDataFrame(before, f"key {dealt.schema['key'].dataType.simpleString()}, range double")
+    heads = dealt.drop("range").join(F.broadcast(known), "key").dropDuplicates(["range"])  # one row for each range
+    rows = dealt.withColumn("head", F.lit(0)).unionByName(heads.withColumn("head", F.lit(1)))
+    order = Window.partitionBy("range").orderBy("head", "key")
+    following = rows.withColumn("next", F.lead(F.struct(*(F.col("row")[c].alias(c) for c in columns))).over(order)).where("head = 0")
+    return following.select("row.*", *(F.col("next")[c].alias(f"next_{c}") for c in columns))
