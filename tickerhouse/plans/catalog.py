@@ -26,7 +26,7 @@ JOBS = {
                     "find_price_gaps", "find_unusual_days", "predict_next_move", "learn_word_scores", "company_scorecard"]),
         (streams, ["publish_message_pages", "ingest_message_stream", "stream_sentiment_snapshots",
                    "sentiment_snapshots", "latest_sentiment", "stream_daily_tag_counts",
-                   "run_sentiment_feed"]),
+                   "run_sentiment_feed", "follow_message_fetch"]),
         (updates, ["update_warehouse"]),
         (quality, ["check_primary_keys", "check_foreign_keys", "check_domains", "load_report",
                    "profile_columns", "preview_rows", "tag_classifier"]),

@@ -99,3 +99,11 @@ SELECT stock_symbol, count_if(lower(sentiment) = 'bearish') AS bearish, count_if
        count_if(sentiment = '') AS unemotional
 FROM ({FLATTEN_MESSAGE_PAGES_SQL}) GROUP BY stock_symbol
 """
+
+FOLLOW_MESSAGE_FETCH_SQL = f"""
+WITH found AS (SELECT stock_symbol, message_id FROM ({FLATTEN_MESSAGE_PAGES_SQL}) WHERE message_id IS NOT NULL)
+SELECT stock_symbol, count(DISTINCT message_id) FILTER (WHERE last_message_id IS NULL OR message_id > last_message_id) AS new_messages,
+       greatest(max(last_message_id), max(message_id)) AS last_message_id,
+       CASE WHEN max(last_message_id) IS NOT NULL THEN coalesce(bool_or(message_id <= last_message_id), false) END AS caught_up
+FROM found FULL JOIN fetch_cursors USING (stock_symbol) GROUP BY stock_symbol
+"""
