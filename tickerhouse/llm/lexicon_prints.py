@@ -9,7 +9,7 @@ tell long texts apart, large ones short texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -118,12 +118,13 @@ def with_likeness(prints: DataFrame, a: str, b: str, name: str) -> DataFrame:
     return with_columns(prints, [a, b], f"{name} double", lambda: lambda x, y: {name: list(map(likeness, x, y))})
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """``docs`` with ``next_<column>`` of the row with the next ``doc_id``; the first row follows the last.
 
     Rows of one id are ordered by a hash of their ``text``, rows without an id come last.
     Rows are dealt out by ranges of ids. The first row of each range is also put at the
-    end of the range before, so each range finds its rows' followers by itself.
+    end of the range before, so each range finds its rows' followers by itself. ``prepare``
+    adds costly columns to the dealt rows, once for each.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     at = F.col("doc_id").cast("double")
@@ -136,6 +137,10 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     known = docs.sparkSession.createDataFrame(before, f"key {dealt.schema['key'].dataType.simpleString()}, range double")
     heads = dealt.drop("range").join(F.broadcast(known), "key").dropDuplicates(["range"])  # one row for each range
     rows = dealt.withColumn("head", F.lit(0)).unionByName(heads.withColumn("head", F.lit(1)))
-    order = Window.partitionBy("range").orderBy("head", "key")
-    following = rows.withColumn("next", F.lead(F.struct(*(F.col("row")[c].alias(c) for c in columns))).over(order)).where("head = 0")
-    return following.select("row.*", *(F.col("next")[c].alias(f"next_{c}") for c in columns))
+    place = "place in order"
+    rows = prepare(rows.select("row.*", F.struct("range", "head", "key").alias(place)))
+    order = Window.partitionBy(F.col(place)["range"]).orderBy(F.col(place)["head"], F.col(place)["key"])
+    own = [c for c in rows.columns if c != place and c not in {f"next_{c}" for c in columns}]
+    following = F.lead(F.struct(*columns)).over(order).alias("next")
+    pairs = rows.select(F.struct(*own).alias("row"), following, F.col(place)["head"].alias("head")).where("head = 0")
+    return pairs.select("row.*", *(F.col("next")[c].alias(f"next_{c}") for c in columns))
