@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tickerhouse.llm.components import connected_components
-from tickerhouse.llm.simhash import fingerprint, near_duplicates, near_fingerprints, one_of_each
+from tickerhouse.llm.simhash import LARGE, fingerprint, links_in, near_duplicates, near_fingerprints, one_of_each
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -53,6 +53,24 @@ def test_links_connect_all_near_pairs(spark, dense):
     assert [found.get(v, v) for v in signed] == groups_of(signed)
 
 
+def test_large_signatures_lose_no_link():
+    draw = np.random.default_rng(7)
+    values = draw.integers(0, 1 << 43, 2 * LARGE, dtype=np.uint64)  # all other bits are shared
+    near = values[:500].copy()
+    for bits in draw.integers(0, 43, (4, 500), dtype=np.uint64):
+        near ^= np.uint64(1) << bits
+    values = np.unique(np.r_[values, near])
+    a, b = links_in(np.zeros(len(values), np.int64), values, 4)
+    assert (np.bitwise_count(a ^ b) <= 4).all()
+    known = {int(v): {int(v)} for v in values}
+    for x, y in zip(a.tolist(), b.tolist()):
+        if known[x] is not known[y]:
+            known[x] |= known[y]
+            known.update(dict.fromkeys(known[y], known[x]))
+    for i, value in enumerate(values):
+        assert all(int(v) in known[int(value)] for v in values[i + 1:][np.bitwise_count(values[i + 1:] ^ value) <= 4])
+
+
 def test_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in connected_components(links).collect()} == {0}

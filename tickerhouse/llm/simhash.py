@@ -27,6 +27,9 @@ BITS = 64
 # whole batch; larger ones are searched from fingerprint to fingerprint.
 SMALL = 16
 
+# Those of more than this many are first filed again by their other bits.
+LARGE = 2048
+
 
 def fingerprint(text: str | None, shingle: int) -> int:
     """The SimHash of a text as a signed 64-bit number; zero without words."""
@@ -83,7 +86,19 @@ def walk(values: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.uin
                 queue.extend(reached)
 
 
-def links_in(keys: np.ndarray, values: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+def filed_again(values: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``values`` under new keys, sorted by them, once for each of ``distance + 1`` parts of the bits in which they vary.
+
+    Values that differ in at most ``distance`` bits agree in one of the parts.
+    """
+    varying = int(np.bitwise_or.reduce(values ^ values[0]))
+    for bits in np.array_split([bit for bit in range(BITS) if varying >> bit & 1], distance + 1):
+        keys = values & np.uint64(sum(1 << int(bit) for bit in bits))
+        order = np.argsort(keys)
+        yield keys[order], values[order]
+
+
+def links_in(keys: np.ndarray, values: np.ndarray, distance: int, large: float = LARGE) -> tuple[np.ndarray, np.ndarray]:
     """Links between values under the same key; ``keys`` are sorted and each key is complete."""
     if not len(keys):
         return values, values
@@ -98,7 +113,11 @@ def links_in(keys: np.ndarray, values: np.ndarray, distance: int) -> tuple[np.nd
             break
         a.append(few[step:][near])
         b.append(few[:-step][near])
-    for i in np.flatnonzero(sizes > SMALL):
+    for i in np.flatnonzero(sizes > large):
+        for linked in (links_in(*again, distance, np.inf) for again in filed_again(values[starts[i]:starts[i] + sizes[i]], distance)):
+            a.append(linked[0])
+            b.append(linked[1])
+    for i in np.flatnonzero((sizes > SMALL) & (sizes <= large)):
         for reached, at in walk(values[starts[i]:starts[i] + sizes[i]], distance):
             a.append(reached)
             b.append(np.full(len(reached), at))
