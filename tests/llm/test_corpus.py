@@ -84,6 +84,24 @@ def test_personal_data_rules(spark, no_documents, clashing):
     assert personal_data.personal_data_report(no_documents).count() == 0
 
 
+def test_many_spans_in_one_text(spark):
+    # Made-up addresses and numbers; there are more than one block of each kind.
+    text = "é".join(f"{'😀 ' * (i % 7)}u{i}@h{i}.org,\n1.2.3.{i % 300} or +1 617 555 {i + 1000}" for i in range(700))
+    docs = spark.createDataFrame([(1, text), (2, "x" * 256 + "a@b.org")], "doc_id long, text string")
+    rows = {r.doc_id: r for r in personal_data.proposed_spans(docs).collect()}
+    strict = [(s.start, s.kind, s.end) for s in rows[1].strict]
+    assert strict == plain_spans(text)
+    assert all(text[s.start:s.end] == s.value for s in (c.span for c in rows[1].wide))
+    for c in rows[1].wide:
+        over = {kind for start, kind, end in strict if start < c.span.end and c.span.start < end}
+        assert (c.own, c.taken) == (c.span.kind in over, bool(over))
+    plain, at = "", 0
+    for start, kind, end in strict:
+        plain, at = plain + text[at:start] + f"<{personal_data.KINDS[kind]}>", end
+    clean = {r.doc_id: r.text for r in personal_data.redacted(docs).collect()}
+    assert clean[1] == plain + text[at:] and clean[2] == "<email>"
+
+
 def test_personal_data_in_other_formats(spark):
     # Made-up addresses and numbers; as many are written in other ways as in those that the rules know.
     rows = []
