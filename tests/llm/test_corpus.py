@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -84,6 +85,18 @@ def test_personal_data_rules(spark, no_documents, clashing):
     assert personal_data.personal_data_report(no_documents).count() == 0
 
 
+def test_personal_data_counts(spark):
+    # Made-up addresses and numbers, one kind several times and in any order.
+    texts = ["mail a@b.org", "+1 617 555 7713 or +1 617 555 7714, x@y.org", "4111 1111 1111 1111 from 1.2.3.4 and 1.2.3.5", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in personal_data.personal_data_report(docs).collect()}
+    for i, text in enumerate(texts):
+        found = plain_spans(text or "")
+        listed = ",".join(f"{personal_data.KINDS[kind]}:{start}:{end}" for start, kind, end in found)
+        assert [rows[i][f"n_{kind}"] for kind in personal_data.KINDS] == [sum(k == n for _, k, _ in found) for n in range(4)]
+        assert rows[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_many_spans_in_one_text(spark):
     # Made-up addresses and numbers; there are more than one block of each kind.
     text = "é".join(f"{'😀 ' * (i % 7)}u{i}@h{i}.org,\n1.2.3.{i % 300} or +1 617 555 {i + 1000}" for i in range(700))

@@ -287,7 +287,7 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
         kinds = F.array(*map(F.lit, KINDS))
         return F.array_join(F.transform(column, lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("strict", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    counts = [F.size(F.filter("strict", lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     proposed = written(proposed_spans(docs.select("doc_id", "text")).drop("text"), "personal_data")
     return selected_spans(proposed).select(
         "doc_id", *counts, F.sha2(listed("strict").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
