@@ -49,7 +49,6 @@ HINTS = {"email": "mail|contact", "ip": "ip|host|server|address", "card": "card|
          "phone": "phone|tel|call|fax|mobile"}
 FEATURES = ("kind", "length", "digits", "groups", "longest", "signs", "tied_before", "tied_after", "quoted", "hinted")
 
-SAMPLE = 20_000  # candidates that the trees are fitted on, at most
 FOUND = 0.95  # share of the accepted spans kept apart that a threshold selects, at least
 BLOCK = 256  # characters or numbers that are handled together
 ZONE = 2**31  # beyond every place in a text
@@ -197,35 +196,34 @@ def tree_value(node, candidate: Column) -> Column:
 def fit_selector(proposed: DataFrame, seed: int = 1):
     """Fit the trees and their thresholds; returns a function from a candidate to whether it is selected.
 
-    Learns from up to ``SAMPLE`` labelled candidates of ``proposed``, those of the smallest
-    hashes. Candidates that the rules neither accept nor exclude are left out: they may be
-    right. Without candidates of both outcomes nothing is selected.
+    Learns from all labelled candidates of ``proposed``: equal ones become one row, weighted
+    by their number. Candidates that the rules neither accept nor exclude are left out: they
+    may be right. Without candidates of both outcomes nothing is selected.
     """
     def can_be(candidate: Column) -> Column:
         return reduce(lambda a, b: a | b, ((candidate["kind"] == i) & possible(candidate["span"], k) for i, k in enumerate(KINDS)))
 
     found = proposed.select(F.explode("wide").alias("c"))
     label = F.when(F.col("c.own"), 1.0).when(F.col("c.taken") | ~can_be(F.col("c")), 0.0)
-    order = F.xxhash64(F.lit(seed), "c")
-    sample = written(found.select(*(F.col(f"c.{f}") for f in FEATURES), label.alias("label"), order.alias("order"))
-                     .where("label is not null").orderBy("order").limit(SAMPLE), "candidates")
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
-    fitted = vectors.where("order % 4 <> 0")
+    apart = F.pmod(F.xxhash64(F.lit(seed), "c"), F.lit(4)) == 0
+    labelled = found.select(*(F.col(f"c.{f}") for f in FEATURES), label.alias("label"), apart.alias("apart")).where("label is not null")
+    known = written(labelled.groupBy(*FEATURES, "label", "apart").agg(F.count("*").cast("double").alias("rows")), "candidates")
+    fitted = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known).where("not apart")
     if fitted.select("label").distinct().count() < 2:
         return lambda candidate: F.lit(False)
-    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, maxBins=32, seed=seed).fit(fitted)
+    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, maxBins=32, seed=seed, weightCol="rows").fit(fitted)
     trees = [(weight, tree._java_obj.rootNode()) for weight, tree in zip(model.treeWeights, model.trees)]
 
     def score(candidate: Column) -> Column:
         return reduce(lambda a, b: a + b, (F.lit(weight) * tree_value(root, candidate) for weight, root in trees))
 
-    apart = sample.where("order % 4 = 0 and label = 1").select("kind", F.round(score(F.struct(*FEATURES)), 3).alias("score"))
-    counts = apart.groupBy("kind", "score").agg(F.count("*").alias("rows")).collect()
+    kept = known.where("apart and label = 1").select("kind", F.round(score(F.struct(*FEATURES)), 3).alias("score"), "rows")
+    counts = kept.groupBy("kind", "score").agg(F.sum("rows").alias("rows")).collect()
     least = {}
     for kind in range(len(KINDS)):
-        known = sorted((r for r in counts if r["kind"] == kind), key=lambda r: -r["score"])
-        found, rows = 0, sum(r["rows"] for r in known)
-        for row in known:
+        ranked = sorted((r for r in counts if r["kind"] == kind), key=lambda r: -r["score"])
+        found, rows = 0, sum(r["rows"] for r in ranked)
+        for row in ranked:
             if found < FOUND * rows and row["score"] > 0:
                 least[kind] = row["score"]
             found += row["rows"]
