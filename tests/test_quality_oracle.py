@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows
+from tickerhouse.operators import profiling
 from tickerhouse.plans import quality, quality_sql
 
 CASES = [
@@ -26,3 +27,13 @@ def test_matches_sql(spark, sf01, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES, ids=IDS)
 def test_odd_rows_match_sql(spark, odd, fn, sql):
     assert_same_rows(fn(spark, odd), odd, sql)
+
+
+def test_profile_reads_each_column_by_itself(spark):
+    rows = spark.createDataFrame([(1, "a", None), (2, "a", None), (None, "b", None), (2, "", None)], "n int, s string, `x.y` double")
+    profile = profiling.profile_columns(rows)
+    assert [tuple(r) for r in profile.collect()] == [
+        ("n", 4, 3, 2, "1", "2"), ("s", 4, 4, 3, "", "b"), ("x.y", 4, 0, 0, None, None)]
+    assert profiling.profile_columns(rows.limit(0)).where("rows = 0 and non_null = 0 and distinct_values = 0").count() == 3
+    # Rows are not copied for each column before they are shuffled.
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,21 +11,18 @@ from pyspark.sql import functions as F
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: row count, non-null and exact distinct non-null counts, min and max as text.
 
-    All columns are profiled in one aggregate; Spark plans the several exact distinct
-    counts as one expand-and-aggregate with map-side pre-aggregation.
+    Each column is read by itself and grouped by value first, so only its distinct values
+    and their counts are shuffled, without the other columns.
     """
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        col = F.col(f"`{c}`")
-        aggs += [F.count(col).alias(f"n{i}"), F.count_distinct(col).alias(f"d{i}"),
-                 F.min(col).cast("string").alias(f"lo{i}"), F.max(col).cast("string").alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
-                               F.col(f"n{i}").alias("non_null"), F.col(f"d{i}").alias("distinct_values"),
-                               F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"))
-                      for i, c in enumerate(cols)])
-    return wide.select(F.inline(cells))
+    def profile(name: str) -> DataFrame:
+        values = df.select(F.col(f"`{name}`").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+        return values.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("rows"))), F.lit(0)).alias("non_null"),
+            F.count("value").alias("distinct_values"), F.min("value").cast("string").alias("min_value"),
+            F.max("value").cast("string").alias("max_value")).select(F.lit(name).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionAll, map(profile, df.columns))
 
 
 def preview_rows(df: DataFrame, order: list[str], n: int = 6, end: str = "head") -> DataFrame:
