@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
+from tickerhouse.operators import messages as operators
 from tickerhouse.plans import analysis, messages, messages_sql, market_sql
 
 CASES = [
@@ -46,3 +48,13 @@ STREAM_CASES = [
 def test_streams_match_batch_sql(spark, sf01, name, sql):
     from tickerhouse.plans import streams
     assert_same_rows(getattr(streams, name)(spark, sf01), sf01, sql)
+
+
+def test_few_archived_pages_are_written_by_several_tasks(spark):
+    # Made-up pages.
+    pages = spark.range(50).selectExpr(
+        "concat(id, '.json') AS file_name", "'AAA' AS symbol", "'A' AS title",
+        "array(named_struct('id', id)) AS messages", "timestamp'2018-01-02' AS fetched_at")
+    entries = operators.archive_entries(pages)
+    assert entries.count() == 50
+    assert entries.select(F.spark_partition_id()).distinct().count() > 1
