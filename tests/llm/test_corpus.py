@@ -107,6 +107,15 @@ def test_personal_data_learns_from_every_candidate(spark, monkeypatch):
     assert {r["label"]: r["sum(rows)"] for r in learned} == {0.0: 20_000, 1.0: 5_000}
 
 
+def test_redaction_learns_from_every_candidate(spark, monkeypatch):
+    # Made-up addresses; those without a top-level domain cannot be right.
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "concat('user', id, if(id % 5 = 0, '@host.org', '@host')) AS text")
+    tables, written = {}, personal_data.written
+    monkeypatch.setattr(personal_data, "written", lambda df, name: tables.setdefault(name, written(df, name)))
+    assert personal_data.redacted(docs).where("text = '<email>'").count() == 5_000
+    assert tables["candidates"].selectExpr("sum(rows)").first()[0] == 25_000
+
+
 def test_many_spans_in_one_text(spark):
     # Made-up addresses and numbers; there are more than one block of each kind.
     text = "é".join(f"{'😀 ' * (i % 7)}u{i}@h{i}.org,\n1.2.3.{i % 300} or +1 617 555 {i + 1000}" for i in range(700))
