@@ -116,6 +116,25 @@ def test_redaction_learns_from_every_candidate(spark, monkeypatch):
     assert tables["candidates"].selectExpr("sum(rows)").first()[0] == 25_000
 
 
+def test_trees_are_fitted_on_every_candidate(spark, monkeypatch):
+    """More different candidates than Spark's trees take whole with their usual number of bins; made up, with one address."""
+    learned = []
+
+    class Recorded(personal_data.GBTClassifier):
+        def fit(self, rows):
+            learned.append((rows.selectExpr("sum(rows)").first()[0], rows.count(), self.getMaxBins() ** 2))
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Recorded)
+    zeros = ", ".join(f"0D AS {name}" for name in personal_data.FEATURES if name != "length")
+    proposed = spark.range(12_000).selectExpr(
+        "struct(0 AS start, 0 AS kind, 1 AS end, if(id % 4 = 0, 'a@b.org', 'a@b') AS value) AS span", "id % 4 = 0 AS own",
+        "false AS taken", "double(id) AS length", *zeros.split(", ")).selectExpr("array(struct(*)) AS wide")
+    personal_data.fit_selector(proposed)
+    (candidates, rows, looked_at), = learned
+    assert candidates == rows == 12_000 <= looked_at
+
+
 def test_many_spans_in_one_text(spark):
     # Made-up addresses and numbers; there are more than one block of each kind.
     text = "é".join(f"{'😀 ' * (i % 7)}u{i}@h{i}.org,\n1.2.3.{i % 300} or +1 617 555 {i + 1000}" for i in range(700))

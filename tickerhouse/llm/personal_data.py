@@ -5,14 +5,15 @@ phone number; they may overlap. Strict rules accept some outright. The others ar
 by gradient-boosted trees that know a candidate's format and the text around it, but not
 what the strict rules look at. The trees are fitted on candidates that the rules accept
 and on those that cannot be right, such as card numbers with a wrong check digit. The
-rest have no label. A threshold for each kind, set so that it finds most accepted spans
-among candidates kept apart, selects the further ones. Fitted trees become column expressions, so finding spans needs no shuffle.
+rest have no label. A threshold for each kind, set so that it finds most of all accepted
+spans, selects the further ones. Fitted trees become column expressions, so finding spans needs no shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from math import isqrt
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -49,7 +50,7 @@ HINTS = {"email": "mail|contact", "ip": "ip|host|server|address", "card": "card|
          "phone": "phone|tel|call|fax|mobile"}
 FEATURES = ("kind", "length", "digits", "groups", "longest", "signs", "tied_before", "tied_after", "quoted", "hinted")
 
-FOUND = 0.95  # share of the accepted spans kept apart that a threshold selects, at least
+FOUND = 0.95  # share of the accepted spans that a threshold selects, at least
 BLOCK = 256  # characters or numbers that are handled together
 ZONE = 2**31  # beyond every place in a text
 SPAN = "struct<start: int, kind: int, end: int, value: string>"
@@ -196,8 +197,9 @@ def tree_value(node, candidate: Column) -> Column:
 def fit_selector(proposed: DataFrame, seed: int = 1):
     """Fit the trees and their thresholds; returns a function from a candidate to whether it is selected.
 
-    Learns from all labelled candidates of ``proposed``: equal ones become one row, weighted
-    by their number. Candidates that the rules neither accept nor exclude are left out: they
+    Trees, their split points and thresholds all come from every labelled candidate of
+    ``proposed``: equal ones become one row, weighted by their number. A few shallow trees
+    cannot learn single candidates by heart, so none are kept apart for the thresholds. Candidates that the rules neither accept nor exclude are left out: they
     may be right. Without candidates of both outcomes nothing is selected.
     """
     def can_be(candidate: Column) -> Column:
@@ -205,19 +207,21 @@ def fit_selector(proposed: DataFrame, seed: int = 1):
 
     found = proposed.select(F.explode("wide").alias("c"))
     label = F.when(F.col("c.own"), 1.0).when(F.col("c.taken") | ~can_be(F.col("c")), 0.0)
-    apart = F.pmod(F.xxhash64(F.lit(seed), "c"), F.lit(4)) == 0
-    labelled = found.select(*(F.col(f"c.{f}") for f in FEATURES), label.alias("label"), apart.alias("apart")).where("label is not null")
-    known = written(labelled.groupBy(*FEATURES, "label", "apart").agg(F.count("*").cast("double").alias("rows")), "candidates")
-    fitted = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known).where("not apart")
-    if fitted.select("label").distinct().count() < 2:
+    labelled = found.select(*(F.col(f"c.{f}") for f in FEATURES), label.alias("label")).where("label is not null")
+    known = written(labelled.groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("rows")), "candidates")
+    outcomes = [r["count"] for r in known.groupBy("label").count().collect()]
+    if len(outcomes) < 2:
         return lambda candidate: F.lit(False)
-    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, maxBins=32, seed=seed, weightCol="rows").fit(fitted)
+    # Spark looks for split points in a sample when there are more rows than maxBins squared (and than 10,000).
+    bins = max(32, isqrt(sum(outcomes)) + 1)
+    fitted = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
+    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, maxBins=bins, seed=seed, weightCol="rows").fit(fitted)
     trees = [(weight, tree._java_obj.rootNode()) for weight, tree in zip(model.treeWeights, model.trees)]
 
     def score(candidate: Column) -> Column:
         return reduce(lambda a, b: a + b, (F.lit(weight) * tree_value(root, candidate) for weight, root in trees))
 
-    kept = known.where("apart and label = 1").select("kind", F.round(score(F.struct(*FEATURES)), 3).alias("score"), "rows")
+    kept = known.where("label = 1").select("kind", F.round(score(F.struct(*FEATURES)), 3).alias("score"), "rows")
     counts = kept.groupBy("kind", "score").agg(F.sum("rows").alias("rows")).collect()
     least = {}
     for kind in range(len(KINDS)):
