@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tickerhouse.llm.lexicon_prints import document_frequencies, terms_in_band, with_fingerprints, with_next
+from tickerhouse.llm.lexicon_prints import document_frequencies, packed, terms_in_band, with_fingerprints, with_next
 
 
 def test_exact_document_frequencies(odd_documents, odd_rows, no_documents):
@@ -44,3 +44,14 @@ def test_equal_texts_have_equal_fingerprints(odd_documents):
     for row in with_fingerprints(odd_documents, terms_in_band(odd_documents)).collect():
         prints.setdefault(row.text or "", set()).add(row.fingerprint)
     assert all(len(found) == 1 for found in prints.values())
+
+
+def test_texts_move_compressed(odd_documents):
+    plan = with_next(odd_documents, ["text"])._jdf.queryExecution().analyzed()
+    while plan.nodeName() != "Window":
+        plan = plan.children().apply(0)
+    moved = plan.children().apply(0).schema().simpleString()
+    assert "packed:binary" in moved and "text:string" not in moved
+    texts = odd_documents.where("text is not null")
+    sizes = packed(texts).selectExpr("sum(octet_length(packed))").first()[0], texts.selectExpr("sum(octet_length(text))").first()[0]
+    assert sizes[0] < 0.7 * sizes[1]

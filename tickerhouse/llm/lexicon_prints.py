@@ -9,6 +9,7 @@ tell long texts apart, large ones short texts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -118,13 +119,31 @@ def with_likeness(prints: DataFrame, a: str, b: str, name: str) -> DataFrame:
     return with_columns(prints, [a, b], f"{name} double", lambda: lambda x, y: {name: list(map(likeness, x, y))})
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``packed``, the compressed ``text``, in its place."""
+    def start():
+        return lambda texts: {"packed": [None if t is None else zlib.compress(t.encode(), 1) for t in texts]}
+
+    return with_columns(docs, ["text"], "packed binary", start).drop("text")
+
+
+def unpacked(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    """``docs`` with texts in place of compressed ones; ``names`` gives each packed column's new name."""
+    def start():
+        return lambda *columns: {name: [None if t is None else zlib.decompress(t).decode() for t in column]
+                                 for name, column in zip(names.values(), columns)}
+
+    return with_columns(docs, list(names), ", ".join(f"`{name}` string" for name in names.values()), start).drop(*names)
+
+
 def with_next(docs: DataFrame, columns: list[str], prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """``docs`` with ``next_<column>`` of the row with the next ``doc_id``; the first row follows the last.
 
     Rows of one id are ordered by a hash of their ``text``, rows without an id come last.
     Rows are dealt out by ranges of ids. The first row of each range is also put at the
     end of the range before, so each range finds its rows' followers by itself. ``prepare``
-    adds costly columns to the dealt rows, once for each.
+    adds costly columns to the dealt rows, once for each. Texts move compressed: they are
+    most of what the shuffle keeps on disk.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     at = F.col("doc_id").cast("double")
@@ -139,8 +158,15 @@ def with_next(docs: DataFrame, columns: list[str], prepare: Callable[[DataFrame]
     rows = dealt.withColumn("head", F.lit(0)).unionByName(heads.withColumn("head", F.lit(1)))
     place = "place in order"
     rows = prepare(rows.select("row.*", F.struct("range", "head", "key").alias(place)))
-    order = Window.partitionBy(F.col(place)["range"]).orderBy(F.col(place)["head"], F.col(place)["key"])
     own = [c for c in rows.columns if c != place and c not in {f"next_{c}" for c in columns}]
-    following = F.lead(F.struct(*columns)).over(order).alias("next")
-    pairs = rows.select(F.struct(*own).alias("row"), following, F.col(place)["head"].alias("head")).where("head = 0")
-    return pairs.select("row.*", *(F.col("next")[c].alias(f"next_{c}") for c in columns))
+    rows = packed(rows.select(place, "text", F.struct(*(c for c in own if c != "text")).alias("row")))
+    order = Window.partitionBy(F.col(place)["range"]).orderBy(F.col(place)["head"], F.col(place)["key"])
+    following = F.lead(F.struct("packed", "row")).over(order).alias("next")
+    pairs = rows.select("row", "packed", following, F.col(place)["head"].alias("head")).where("head = 0")
+    moved = [c for c in columns if c != "text"]
+    pairs = pairs.select("row", "packed", *([F.col("next")["packed"].alias("next_packed")] if "text" in columns else []),
+                         F.struct(F.lit(0), *(F.col("next")["row"][c].alias(c) for c in moved)).alias("next"))
+    texts = {"packed": "text"} | ({"next_packed": "next_text"} if "text" in columns else {})
+    return unpacked(pairs, texts).select(
+        *("text" if c == "text" else F.col("row")[c].alias(c) for c in own),
+        *("next_text" if c == "text" else F.col("next")[c].alias(f"next_{c}") for c in columns))
