@@ -43,3 +43,16 @@ def test_memory_is_bounded_by_characters(monkeypatch):
         texts = ["".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(500)), " ".join(str(draw.random()) for _ in range(20))]
         assert codec.encode(texts) == [library.encode(text, add_special_tokens=False).ids for text in texts]
         assert sum(map(len, codec.known)) == codec.remembered <= 3_000 and max(map(len, codec.known)) <= bpe.LONGEST
+
+
+def test_other_alphabets_are_cut_together():
+    """Made-up text of any characters below U+3100; one library call cuts all its chunks without white space."""
+    draw, calls = random.Random(5), []
+    codec = PrefixBpe(open(VOCABULARY, encoding="utf-8").read())
+    cut = codec.cut
+    codec.cut = lambda text: calls.append(text) or cut(text)
+    texts = [" ".join(f"é{draw.randint(0, 999)}ñ" for _ in range(50)) for _ in range(20)]
+    odd = ["".join(draw.choice([" ", "a", chr(draw.randint(1, 0x30FF))]) for _ in range(60)) for _ in range(3000)]
+    library = Tokenizer.from_file(VOCABULARY)
+    assert codec.encode(texts) == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)] and len(calls) == 1
+    assert codec.encode(odd) == [e.ids for e in library.encode_batch(odd, add_special_tokens=False)]

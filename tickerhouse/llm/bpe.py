@@ -16,10 +16,12 @@ from __future__ import annotations
 import gc
 import json
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -69,7 +71,7 @@ class PrefixBpe:
         self.length = {i: len(t) for words in (self.inside, self.final) for t, i in words.items()}
         self.longest = max(self.length.values())
         self.neighbours: dict[int, bool] = {}  # by left << 20 | right
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers, so that a text's are joined at once
         self.remembered = 0  # characters of known chunks
 
     def apart(self, left: int, right: int, before: int = 1 << 60) -> bool:
@@ -96,6 +98,7 @@ class PrefixBpe:
         found, before = {}, ""
         ends: list[int] = []  # ends[i]: the token that ends the encoding of the first i + 1 characters
         neighbours, apart, length, longest = self.neighbours, self.apart, self.length, self.longest
+        inside, final, known, keep = self.inside.get, self.final.get, neighbours.get, ends.append
         if len(neighbours) > 500_000:
             neighbours.clear()
         for word in sorted(words):
@@ -109,20 +112,22 @@ class PrefixBpe:
                 shared += 1
             del ends[min(shared, size - 1):]
             for end in range(len(ends) + 1, size + 1):
-                tokens = self.final if end == size else self.inside
-                for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
-                    token = tokens.get(word[start:end])
-                    if token is None:
-                        continue
-                    if start:
+                tokens = inside if end < size else final
+                start, first = end - 1, end - longest if end > longest else 0
+                while start >= first:
+                    token = tokens(word[start:end])
+                    if token is not None:
+                        if not start:
+                            keep(token)
+                            break
                         pair = ends[start - 1] << 20 | token
-                        free = neighbours.get(pair)
+                        free = known(pair)
                         if free is None:
                             free = neighbours[pair] = apart(ends[start - 1], token)
-                        if not free:
-                            continue
-                    ends.append(token)
-                    break
+                        if free:
+                            keep(token)
+                            break
+                    start -= 1
             token, at, back = ends.pop(), size, []
             while True:
                 back.append(token)
@@ -134,14 +139,33 @@ class PrefixBpe:
             before = word
         return found
 
-    def words(self, chunk: str) -> list[str]:
-        """The byte-level words of a chunk without spaces or line feeds."""
-        if chunk.isascii() and chunk.isprintable():
-            return ASCII_WORDS.findall(chunk.lower())
-        return [word for word, _ in self.cut(self.normalize(chunk))]
+    def words(self, chunks: Iterable[str]) -> dict[str, list[str]]:
+        """The byte-level words of chunks without spaces or line feeds."""
+        found, others = {}, []
+        for chunk in chunks:
+            if chunk.isascii() and chunk.isprintable():
+                found[chunk] = ASCII_WORDS.findall(chunk.lower())
+            elif chunk.split() == [chunk]:
+                others.append(chunk)
+            else:
+                found[chunk] = [word for word, _ in self.cut(self.normalize(chunk))]
+        # One call for all chunks without white space: there are gaps only between their words.
+        groups, reached = [], -1
+        for word, (start, end) in self.cut(self.normalize(" ".join(others))):
+            if start > reached:
+                groups.append([])
+            groups[-1].append(word)
+            reached = end
+        if len(groups) != len(others):
+            groups = [[word for word, _ in self.cut(self.normalize(chunk))] for chunk in others]
+        return found | dict(zip(others, groups))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text; strings of special tokens in a text become those tokens."""
+        return [ids.tolist() for ids in self.encode_arrays(texts)]
+
+    def encode_arrays(self, texts: list[str]) -> list[np.ndarray]:
+        """``encode`` with an array of 32-bit numbers for each text."""
         pieces = [self.split_special.split(text) for text in texts]
         chunks = [[piece if i % 2 else piece.replace("\n", " ").split(" ") for i, piece in enumerate(text)]
                   for text in pieces]
@@ -149,24 +173,20 @@ class PrefixBpe:
             self.known.clear()
             self.remembered = 0
         known, long = self.known, []
-        new = {chunk for text in chunks for part in text[::2] for chunk in part if chunk not in known}
-        cut = {chunk: self.words(chunk) for chunk in new}
-        ids = self.encode_words({word for words in cut.values() for word in words})
+        new = set().union(*(part for text in chunks for part in text[::2])).difference(known)
+        cut = self.words(new)
+        ids = {word: array("i", tokens).tobytes() for word, tokens in self.encode_words(
+            {word for words in cut.values() for word in words}).items()}
         for chunk, words in cut.items():
-            known[chunk] = ids[words[0]] if len(words) == 1 else tuple(t for word in words for t in ids[word])
+            known[chunk] = ids[words[0]] if len(words) == 1 else b"".join([ids[word] for word in words])
             self.remembered += len(chunk)
             if len(chunk) > LONGEST:
                 long.append(chunk)
         out = []
         for text in chunks:
-            tokens: list[int] = []
-            for i, part in enumerate(text):
-                if i % 2:
-                    tokens.append(self.special[part])
-                else:
-                    for chunk in part:
-                        tokens += known[chunk]
-            out.append(tokens)
+            tokens = [np.int32(self.special[part]).tobytes() if i % 2 else b"".join(map(known.__getitem__, part))
+                      for i, part in enumerate(text)]
+            out.append(np.frombuffer(b"".join(tokens), np.int32))
         for chunk in long:
             self.remembered -= len(chunk)
             del known[chunk]
@@ -195,7 +215,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, keep: list[str] | None =
         def encode(text, *kept):
             gc.disable()  # nothing here makes cycles, and the collector would walk all remembered ids
             try:
-                return dict(zip(keep, kept)) | {"ids": codec.encode(text)}
+                return dict(zip(keep, kept)) | {"ids": codec.encode_arrays(text)}
             finally:
                 gc.enable()
 
