@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tickerhouse.llm.lexicon_prints import document_frequencies, packed, terms_in_band, with_fingerprints, with_next
+from tickerhouse.llm import lexicon_prints
+from tickerhouse.llm.lexicon_prints import (
+    document_frequencies, fingerprint, packed, terms_in_band, with_fingerprints, with_likeness, with_next)
 
 
 def test_exact_document_frequencies(odd_documents, odd_rows, no_documents):
@@ -55,3 +59,29 @@ def test_texts_move_compressed(odd_documents):
     texts = odd_documents.where("text is not null")
     sizes = packed(texts).selectExpr("sum(octet_length(packed))").first()[0], texts.selectExpr("sum(octet_length(text))").first()[0]
     assert sizes[0] < 0.7 * sizes[1]
+
+
+def test_steps_share_python_workers(odd_documents):
+    """Each Python step in the plan is one more worker beside every running task."""
+    def python_steps(df) -> int:
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("ArrowEvalPython") + plan.count("MapInArrow")
+
+    prints = with_fingerprints(odd_documents, terms_in_band(odd_documents))
+    assert python_steps(packed(prints)) == 1
+    pairs = odd_documents.select(F.col("lang").alias("a"), F.col("source").alias("b"))
+    assert python_steps(with_likeness(with_likeness(pairs, "a", "b", "one"), "b", "a", "other")) == 1
+
+
+def test_long_texts_need_little_memory(monkeypatch):
+    text = " ".join(map(str, range(50_000)))
+    in_band = lexicon_prints.term_hashes(text)
+    tracemalloc.start()
+    try:
+        plain = fingerprint(text, in_band)
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
+    monkeypatch.setattr(lexicon_prints, "AT_ONCE", 1 << 20)
+    assert fingerprint(text, in_band) == plain
+    assert fingerprint(text, np.empty(0, np.uint64)) == plain

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from tickerhouse.session import new_run_dir
 
@@ -80,3 +80,18 @@ def with_columns(df: DataFrame, columns: list[str], made: str, start: Callable[[
                                              names=schema.names)
 
     return df.mapInArrow(run, schema)
+
+
+def column_function(spark: SparkSession, kind: str, step: Callable[..., list]) -> Callable[..., Column]:
+    """A function of columns, computed by ``step`` from lists of their values in Python.
+
+    Only these columns go to Python, and one worker computes all such functions that do not
+    need each other's results. So a task has fewer workers, and less memory, than with a ``with_columns`` for each.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    arrow = to_arrow_type(T.DataType.fromDDL(kind))
+
+    def run(*columns: pa.Array) -> pa.Array:
+        return pa.array(step(*(column.to_pylist() for column in columns)), arrow)
+
+    return F.arrow_udf(run, kind)

@@ -15,21 +15,21 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerhouse.llm.common import with_columns
+from tickerhouse.llm.common import column_function
 
 # Share of documents that hold a term: at least, at most. So the band has no more terms than
 # 10,000 average documents hold, and may be sent to every task.
 BAND = (1e-4, 0.05)
-COUNTED = 1 << 21  # term hashes that a task sorts and adds up at once
+COUNTED = 1 << 18  # term hashes that a Python worker sorts and adds up at once; Spark adds up the rest
 
 SHARES = (1 / 2, 1 / 8, 1 / 32, 1 / 128, 1 / 512, 1 / 2048)  # of all terms in a subset
 SUBSETS = 16  # of each size
 SALTS = np.random.default_rng(11).integers(1, 1 << 63, len(SHARES) * SUBSETS, dtype=np.uint64) | np.uint64(1)
 LIMITS = np.repeat([np.uint64(share * 2 ** 64) for share in SHARES], SUBSETS)
+AT_ONCE = 1024  # terms of a text that are hashed for all subsets at once
 NONE = "0000"  # a subset that shares no term with the text
 HEX = 4
 
@@ -78,12 +78,16 @@ def fingerprint(text: str | None, in_band: np.ndarray) -> str:
     kept = found[places < len(in_band)]
     kept = kept[in_band[places[places < len(in_band)]] == kept]
     kept = kept if len(kept) else found
-    mixed = (kept[:, None] ^ (kept[:, None] >> np.uint64(29))) * SALTS
-    mixed ^= mixed >> np.uint64(32)
-    member = mixed * np.uint64(0x9E3779B97F4A7C15) < LIMITS
-    mixed *= member
-    sums = np.r_[np.bitwise_xor.reduce(kept), mixed.sum(axis=0, dtype=np.uint64)]
-    some = np.r_[len(kept) > 0, member.any(axis=0)]
+    sums, some = np.zeros(1 + len(SALTS), np.uint64), np.zeros(1 + len(SALTS), bool)
+    sums[0], some[0] = np.bitwise_xor.reduce(kept), len(kept) > 0
+    for start in range(0, len(kept), AT_ONCE):
+        terms = kept[start:start + AT_ONCE, None]
+        mixed = (terms ^ (terms >> np.uint64(29))) * SALTS
+        mixed ^= mixed >> np.uint64(32)
+        member = mixed * np.uint64(0x9E3779B97F4A7C15) < LIMITS
+        mixed *= member
+        sums[1:] += mixed.sum(axis=0, dtype=np.uint64)
+        some[1:] |= member.any(axis=0)
     short = (sums * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(48)).astype(">u2")
     return np.where(some, np.maximum(short, 1), 0).astype(">u2").tobytes().hex()
 
@@ -107,33 +111,25 @@ def likeness(a: str, b: str) -> float:
 def with_fingerprints(docs: DataFrame, in_band: np.ndarray, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """``docs`` with the fingerprint of one of its text columns. Null counts as empty; equal texts get equal fingerprints."""
     known = docs.sparkSession.sparkContext.broadcast(in_band)
-
-    def start():
-        return lambda texts: {name: [fingerprint(t, known.value) for t in texts]}
-
-    return with_columns(docs, [text], f"{name} string", start)
+    made = column_function(docs.sparkSession, "string", lambda texts: [fingerprint(t, known.value) for t in texts])
+    return docs.withColumn(name, made(text))
 
 
 def with_likeness(prints: DataFrame, a: str, b: str, name: str) -> DataFrame:
     """``prints`` with the likeness of two fingerprint columns."""
-    return with_columns(prints, [a, b], f"{name} double", lambda: lambda x, y: {name: list(map(likeness, x, y))})
+    return prints.withColumn(name, column_function(prints.sparkSession, "double", lambda x, y: list(map(likeness, x, y)))(a, b))
 
 
 def packed(docs: DataFrame) -> DataFrame:
     """``docs`` with ``packed``, the compressed ``text``, in its place."""
-    def start():
-        return lambda texts: {"packed": [None if t is None else zlib.compress(t.encode(), 1) for t in texts]}
-
-    return with_columns(docs, ["text"], "packed binary", start).drop("text")
+    pack = column_function(docs.sparkSession, "binary", lambda texts: [None if t is None else zlib.compress(t.encode(), 1) for t in texts])
+    return docs.withColumn("packed", pack("text")).drop("text")
 
 
 def unpacked(docs: DataFrame, names: dict[str, str]) -> DataFrame:
     """``docs`` with texts in place of compressed ones; ``names`` gives each packed column's new name."""
-    def start():
-        return lambda *columns: {name: [None if t is None else zlib.decompress(t).decode() for t in column]
-                                 for name, column in zip(names.values(), columns)}
-
-    return with_columns(docs, list(names), ", ".join(f"`{name}` string" for name in names.values()), start).drop(*names)
+    unpack = column_function(docs.sparkSession, "string", lambda texts: [None if t is None else zlib.decompress(t).decode() for t in texts])
+    return docs.withColumns({name: unpack(column) for column, name in names.items()}).drop(*names)
 
 
 def with_next(docs: DataFrame, columns: list[str], prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
@@ -145,6 +141,8 @@ def with_next(docs: DataFrame, columns: list[str], prepare: Callable[[DataFrame]
     adds costly columns to the dealt rows, once for each. Texts move compressed: they are
     most of what the shuffle keeps on disk.
     """
+    from pyspark.ml.feature import Bucketizer  # only here: Python workers load this module, and need 30 MB more each with pyspark.ml
+
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     at = F.col("doc_id").cast("double")
     cuts = sorted(set(docs.select(at.alias("at")).approxQuantile("at", [i / parts for i in range(1, parts)], 0.2 / parts))) if parts > 1 else []
